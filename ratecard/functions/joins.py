@@ -1,0 +1,31 @@
+"""Join helpers for bounded dimensions and hot keys."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only after checking that it holds at most ``max_rows``.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
+    unhinted, so the planner falls back to a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def salted_expand_join(
+    many: DataFrame, few: DataFrame, key: str, salt_of_many: str, buckets: int = 32
+) -> DataFrame:
+    """Inner join on ``key`` where one key value may hold a large share of ``many``.
+
+    Rows of ``many`` are spread over ``buckets`` salt values by a hash of
+    ``salt_of_many``; every row of ``few`` is repeated once per salt value.  A hot
+    key is then joined by ``buckets`` tasks instead of one.
+    """
+    salted_many = many.withColumn("__salt", F.pmod(F.xxhash64(F.col(salt_of_many)), F.lit(buckets)))
+    salted_few = few.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_many.join(salted_few, on=[key, "__salt"], how="inner").drop("__salt")
