@@ -51,19 +51,29 @@ def winning_commands(lines: DataFrame, third: str = "price") -> DataFrame:
 def line_counts(lines: DataFrame, third: str) -> DataFrame:
     """Per deck: accepted, ignored and blank lines, and short commands.
 
-    ``short`` counts commands with a null prefix or a null third field.
+    ``short`` counts commands with a null prefix or a null third field.  Each
+    line is reduced to fixed-width flags before duplicates are removed, so both
+    steps are hash aggregations with partial aggregation before the shuffle.
     """
     cmd = is_command("action")
     blank = is_blank("action", "prefix", third)
-    return (
-        distinct_lines(lines)
-        .groupBy("deck_id")
-        .agg(
-            F.count_if(cmd).alias("accepted"),
-            F.count_if(~cmd & ~blank).alias("ignored"),
-            F.count_if(blank).alias("blank"),
-            F.count_if(cmd & (F.col("prefix").isNull() | F.col(third).isNull())).alias("short_lines"),
+    short = cmd & (F.col("prefix").isNull() | F.col(third).isNull())
+    per_line = (
+        lines.select(
+            "deck_id",
+            "line_no",
+            cmd.cast("int").alias("c"),
+            blank.cast("int").alias("b"),
+            short.cast("int").alias("s"),
         )
+        .groupBy("deck_id", "line_no")
+        .agg(F.max("c").alias("c"), F.max("b").alias("b"), F.max("s").alias("s"))
+    )
+    return per_line.groupBy("deck_id").agg(
+        F.sum("c").cast("bigint").alias("accepted"),
+        F.sum((1 - F.col("c")) * (1 - F.col("b"))).cast("bigint").alias("ignored"),
+        F.sum("b").cast("bigint").alias("blank"),
+        F.sum("s").cast("bigint").alias("short_lines"),
     )
 
 
