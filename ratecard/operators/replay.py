@@ -77,13 +77,12 @@ def rank_rate_decks(decks: DataFrame) -> DataFrame:
     ranked = ranked.withColumn("full_before", F.col("full_upto") - F.col("full").cast("bigint"))
     fulls = ranked.where("full").select(
         "i_vendor",
-        F.col("full_upto").alias("__k"),
+        (F.col("full_upto") - 1).alias("full_upto"),
         F.col("deck_id").alias("next_full_deck"),
         F.col("as_of").alias("next_full_as_of"),
     )
-    return ranked.join(
-        fulls, (ranked["i_vendor"] == fulls["i_vendor"]) & (ranked["full_upto"] + 1 == fulls["__k"]), "left"
-    ).drop(fulls["i_vendor"]).drop("__k")
+    # The next full deck after a deck is the full deck numbered one above its count.
+    return ranked.join(fulls, ["i_vendor", "full_upto"], "left")
 
 
 def replay_rates(vendor_rates: DataFrame, destinations: DataFrame, decks: DataFrame, quotes: DataFrame) -> RateReplay:
