@@ -11,6 +11,7 @@ from __future__ import annotations
 import argparse
 
 from ratecard.plans import catalog, decks, files, loads, reports, sheets
+from ratecard.streaming import decks as streams
 
 JOBS = {
     "accepted_rate_commands": decks.accepted_rate_commands,
@@ -82,6 +83,10 @@ JOBS = {
     "vendor_coverage": reports.vendor_coverage,
     "write_rate_sheet_csv": sheets.write_rate_sheet_csv,
     "write_tariff_tables": files.write_tariff_tables,
+    "stream_rate_sheets": streams.stream_rate_sheets,
+    "stream_rate_decks": streams.stream_rate_decks,
+    "stream_destination_decks": streams.stream_destination_decks,
+    "daily_deck_intake": streams.daily_deck_intake,
 }
 
 

@@ -485,3 +485,17 @@ BY_JOB = {
     "registration_rejects": REGISTRATION_REJECTS,
     "constraint_violations": CONSTRAINT_VIOLATIONS,
 }
+
+DAILY_DECK_INTAKE = """
+WITH f AS (SELECT deck_id, kind, CAST(received_at AS DATE) AS day FROM deck_files),
+l AS (
+  SELECT 'rates' AS kind, deck_id, line_no, max(CASE WHEN action = 'A' THEN 1 ELSE 0 END) AS c
+  FROM rate_deck_lines GROUP BY deck_id, line_no
+  UNION ALL
+  SELECT 'destinations', deck_id, line_no, max(CASE WHEN action = 'A' THEN 1 ELSE 0 END)
+  FROM destination_deck_lines GROUP BY deck_id, line_no)
+SELECT f.day, f.kind, count(DISTINCT f.deck_id) AS files, count(l.line_no) AS lines, coalesce(sum(l.c), 0) AS commands
+FROM f LEFT JOIN l ON l.deck_id = f.deck_id AND l.kind = f.kind GROUP BY f.day, f.kind
+"""
+
+BY_JOB["daily_deck_intake"] = DAILY_DECK_INTAKE

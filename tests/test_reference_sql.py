@@ -4,6 +4,7 @@ import pytest
 
 from compare import data_dir, diff
 from ratecard.jobs import JOBS
+from ratecard.streaming import decks as streams
 from ratecard.plans.reference_sql import BY_JOB
 
 
