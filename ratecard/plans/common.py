@@ -79,14 +79,21 @@ def default_vendor_name(t: Tables) -> str:
 
 
 def default_rate_deck(t: Tables, full: bool | None) -> int:
-    """The smallest id among valid rate decks of the requested mode (any when None)."""
+    """The smallest valid rate deck, preferring decks of the requested mode.
+
+    A deck of the other mode can still be applied in the requested mode, so
+    it is the fallback when no deck of that mode is valid.
+    """
     d = rate_checks(t).where("valid")
     if full is not None:
-        d = d.where(F.coalesce(F.col("full_load"), F.lit(False)) == F.lit(full))
-    row = d.agg(F.min("deck_id").alias("d")).first()
-    if row is None or row["d"] is None:
-        raise ValueError("no valid rate deck of the requested mode")
-    return row["d"]
+        mode = F.coalesce(F.col("full_load"), F.lit(False)) == F.lit(full)
+        d = d.orderBy(F.when(mode, 0).otherwise(1), "deck_id")
+    else:
+        d = d.orderBy("deck_id")
+    row = d.select("deck_id").first()
+    if row is None:
+        raise ValueError("no valid rate deck")
+    return row["deck_id"]
 
 
 def default_destination_deck(t: Tables) -> int:

@@ -3,8 +3,8 @@
 Each constant states in plain SQL (DuckDB dialect, over views named after the
 tables) what one job returns.  The test suite runs both and compares them.
 Parameters take the same defaults as the jobs: the product with the smallest
-id, the carrier with the most stored rates, the smallest valid deck of the
-requested mode, and 2024-01-01 00:00:00 as the reference moment.
+id, the carrier with the most stored rates, the smallest valid deck (preferring
+the requested mode), and 2024-01-01 00:00:00 as the reference moment.
 """
 
 # Building blocks shared by several statements.
@@ -499,3 +499,124 @@ FROM f LEFT JOIN l ON l.deck_id = f.deck_id AND l.kind = f.kind GROUP BY f.day,
 """
 
 BY_JOB["daily_deck_intake"] = DAILY_DECK_INTAKE
+
+
+def _registered(kind: str, table: str, id_col: str) -> str:
+    """The table after accepting the registrations of one kind."""
+    return f"""
+reg_{kind} AS (
+  SELECT g.*, CASE WHEN length(g.name) > 30 THEN 'name_too_long'
+                   WHEN g.description IS NULL OR length(g.description) > 128 THEN 'bad_description'
+                   WHEN lower(rtrim(g.name)) IN (SELECT lower(rtrim(name)) FROM {table}) THEN 'duplicate_stored' END AS pre
+  FROM registrations g WHERE g.kind = '{kind}'),
+ranked_{kind} AS (
+  SELECT *, row_number() OVER (PARTITION BY lower(rtrim(name)) ORDER BY pre IS NOT NULL, submitted_at, reg_id) AS k
+  FROM reg_{kind}),
+all_{kind} AS (
+  SELECT {id_col}, name, description FROM {table}
+  UNION ALL
+  SELECT (SELECT max({id_col}) FROM {table}) + row_number() OVER (ORDER BY submitted_at, reg_id), name, description
+  FROM ranked_{kind} WHERE pre IS NULL AND k = 1)
+"""
+
+
+REGISTER_VENDORS = "WITH" + _registered("vendor", "carriers", "i_vendor") + "SELECT * FROM all_vendor"
+REGISTER_PRODUCTS = "WITH" + _registered("product", "products", "i_product") + "SELECT * FROM all_product"
+
+_SPECS = (
+    _registered("vendor", "carriers", "i_vendor")
+    + ","
+    + _registered("product", "products", "i_product")
+    + """,
+specs AS (
+  SELECT s.spec_id, s.value, s.submitted_at, p.i_product, g.i_group, t.i_charge_type, v.i_vendor,
+         p.i_product IS NOT NULL AND g.i_group IS NOT NULL AND t.i_charge_type IS NOT NULL AND v.i_vendor IS NOT NULL AS resolved
+  FROM rule_specs s
+  LEFT JOIN all_product p ON lower(rtrim(p.name)) = lower(rtrim(s.product))
+  LEFT JOIN dest_groups g ON lower(rtrim(g.name)) = lower(rtrim(s.group_name))
+  LEFT JOIN charge_types t ON lower(rtrim(t.name)) = lower(rtrim(s.charge_type_name))
+  LEFT JOIN all_vendor v ON lower(rtrim(v.name)) = lower(rtrim(s.vendor))),
+judged AS (
+  SELECT *, CASE WHEN i_product IS NULL THEN 'unknown_product' WHEN i_group IS NULL THEN 'unknown_group'
+                 WHEN i_charge_type IS NULL THEN 'unknown_charge_type' WHEN i_vendor IS NULL THEN 'unknown_vendor'
+                 WHEN value IS NULL OR length(value) > 64 THEN 'bad_value'
+                 WHEN EXISTS (SELECT 1 FROM product_defs f WHERE f.i_product = specs.i_product AND f.i_group = specs.i_group)
+                 THEN 'duplicate_rule' END AS pre
+  FROM specs),
+decided AS (
+  SELECT *, coalesce(pre, CASE WHEN row_number() OVER (PARTITION BY i_product, i_group
+                                  ORDER BY pre IS NOT NULL, submitted_at, spec_id) > 1 THEN 'duplicate_rule' END) AS reason
+  FROM judged)
+"""
+)
+
+RESOLVE_RULES = "WITH" + _SPECS + "SELECT spec_id, i_product, i_group, i_charge_type, i_vendor, resolved FROM specs"
+RULE_REJECTS = "WITH" + _SPECS + "SELECT spec_id, reason FROM decided WHERE reason IS NOT NULL"
+DEFINE_PRODUCTS = "WITH" + _SPECS + """
+SELECT i_product, i_group, value, charge_type, i_vendor FROM product_defs
+UNION ALL
+SELECT i_product, i_group, value, i_charge_type, i_vendor FROM decided WHERE reason IS NULL
+"""
+
+READ_TARIFF_TABLES = """
+SELECT 'dest_groups' AS "table", count(*) AS rows FROM dest_groups
+UNION ALL SELECT 'charge_types', count(*) FROM charge_types
+UNION ALL SELECT 'carriers', count(*) FROM carriers
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'product_defs', count(*) FROM product_defs
+UNION ALL SELECT 'destinations', count(*) FROM destinations
+UNION ALL SELECT 'vendor_rates', count(*) FROM vendor_rates
+"""
+
+EXPORT_RATE_SHEETS = "WITH" + _SHEETS + """
+SELECT p.i_product, p.name AS product, count(c.prefix) AS rows
+FROM products p LEFT JOIN catalogue c ON c.i_product = p.i_product GROUP BY p.i_product, p.name
+"""
+
+DECK_PRICE_OUTLIERS = "WITH" + _RATE_LINES + """,
+cand AS (
+  SELECT p.deck_id, p.prefix, k.i_destination, c.i_vendor, p.price
+  FROM parsed p JOIN deck_files f ON f.deck_id = p.deck_id AND f.kind = 'rates'
+  JOIN carriers c ON lower(rtrim(c.name)) = lower(rtrim(f.vendor))
+  JOIN dest_keys k ON k.prefix = p.prefix WHERE p.price IS NOT NULL),
+peer AS (
+  SELECT c.deck_id, c.prefix, count(*) AS peers, median(CAST(r.price AS DOUBLE)) AS median
+  FROM cand c JOIN vendor_rates r ON r.i_destination = c.i_destination AND r.i_vendor <> c.i_vendor AND r.status = 'O'
+  GROUP BY c.deck_id, c.prefix)
+SELECT c.deck_id, c.prefix, c.i_vendor, c.price, p.peers, p.median, CAST(c.price AS DOUBLE) / p.median AS ratio
+FROM cand c JOIN peer p USING (deck_id, prefix)
+WHERE p.peers >= 3 AND p.median > 0
+  AND (CAST(c.price AS DOUBLE) > 5 * p.median OR CAST(c.price AS DOUBLE) < p.median / 5)
+"""
+
+FREQUENT_QUOTED_PREFIXES = """
+WITH l AS (SELECT DISTINCT deck_id, line_no, prefix FROM rate_deck_lines WHERE action = 'A' AND prefix IS NOT NULL),
+c AS (SELECT rtrim(prefix) AS prefix, count(*) AS est_count FROM l GROUP BY rtrim(prefix))
+SELECT prefix, est_count FROM c WHERE est_count >= 0.0001 * (SELECT count(*) FROM l)
+"""
+
+CLOSE_VENDOR_RATES = "WITH" + _RATE_LINES + """,
+d AS (SELECT * FROM rate_decks WHERE full_load AND i_vendor IS NOT NULL ORDER BY deck_id LIMIT 1),
+cl AS (
+  SELECT o.i_vendor, o.i_destination FROM open_rows o JOIN d ON o.i_vendor = d.i_vendor
+  WHERE o.prefix NOT IN (SELECT w.prefix FROM rate_winners w WHERE w.deck_id = (SELECT deck_id FROM d)))
+SELECT r.i_destination, r.i_vendor, r.price,
+       CASE WHEN cl.i_vendor IS NOT NULL THEN 'C' ELSE r.status END AS status,
+       CASE WHEN cl.i_vendor IS NOT NULL THEN (SELECT received_at FROM d) ELSE r.last_updated END AS last_updated
+FROM vendor_rates r LEFT JOIN cl USING (i_vendor, i_destination)
+"""
+
+BY_JOB.update(
+    {
+        "register_vendors": REGISTER_VENDORS,
+        "register_products": REGISTER_PRODUCTS,
+        "resolve_rules": RESOLVE_RULES,
+        "rule_rejects": RULE_REJECTS,
+        "define_products": DEFINE_PRODUCTS,
+        "read_tariff_tables": READ_TARIFF_TABLES,
+        "export_rate_sheets": EXPORT_RATE_SHEETS,
+        "deck_price_outliers": DECK_PRICE_OUTLIERS,
+        "frequent_quoted_prefixes": FREQUENT_QUOTED_PREFIXES,
+        "close_vendor_rates": CLOSE_VENDOR_RATES,
+    }
+)

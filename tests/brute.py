@@ -20,9 +20,14 @@ def _query(folder, sql):
     return [dict(zip(cols, r)) for r in rows]
 
 
-def rate_replay(folder, until=None):
-    """Returns (final rows by key, changed count by deck, price history by key)."""
+def rate_replay(folder, until=None, only=None, full=None):
+    """Returns (final rows by key, changed count by deck, price history by key, stored prices).
+
+    ``only`` keeps one deck id; ``full`` then overrides its mode.
+    """
     decks = _query(folder, "WITH" + _RATE_LINES + "SELECT deck_id, i_vendor, full_load, received_at FROM rate_checks WHERE valid")
+    if only is not None:
+        decks = [dict(d, full_load=d["full_load"] if full is None else full) for d in decks if d["deck_id"] == only]
     if until is not None:
         decks = [d for d in decks if d["received_at"] <= until]
     decks.sort(key=lambda d: (d["received_at"], d["deck_id"]))
@@ -63,9 +68,11 @@ def rate_replay(folder, until=None):
     return state, changed, history, stored_price
 
 
-def destination_replay(folder):
-    """Returns (final rows by prefix, changed count by deck, move history by prefix)."""
+def destination_replay(folder, only=None):
+    """Returns (final rows by prefix, changed count by deck, move history by prefix, stored groups)."""
     decks = _query(folder, "WITH" + _DEST_LINES + "SELECT deck_id, received_at FROM dest_checks WHERE valid")
+    if only is not None:
+        decks = [d for d in decks if d["deck_id"] == only]
     decks.sort(key=lambda d: (d["received_at"], d["deck_id"]))
     cmds = defaultdict(dict)
     for w in _query(folder, "WITH" + _DEST_LINES + "SELECT deck_id, prefix, i_group FROM resolved WHERE i_group IS NOT NULL"):
