@@ -20,8 +20,15 @@ def write_new_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
 
 
 def write_vendor_rates(vendor_rates: DataFrame, path: str) -> None:
-    """Write carrier costs partitioned by carrier, one folder per ``i_vendor``."""
-    write_new_table(vendor_rates, path, ("i_vendor",))
+    """Write carrier costs partitioned by carrier, one folder per ``i_vendor``.
+
+    Rows are range-partitioned on (carrier, destination) first, so each task
+    writes a contiguous key range: the largest carrier is spread over many
+    tasks and files, small carriers share a task, and the number of files
+    stays near carriers + tasks instead of carriers x tasks.
+    """
+    ranged = vendor_rates.repartitionByRange("i_vendor", "i_destination")
+    write_new_table(ranged, path, ("i_vendor",))
 
 
 def read_vendor_rates(spark: SparkSession, path: str) -> DataFrame:
