@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ratecard.schema import ALL_TABLES, VENDOR_RATES
 
 
-def write_new_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as Parquet to ``path``, which must not exist yet."""
-    writer = df.write.mode("errorifexists")
+def write_new_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet to ``path``, which must not exist yet.
+
+    ``mode="overwrite"`` is for a streaming batch that is run again after a
+    stop and replaces its own earlier output.
+    """
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_vendor_rates(vendor_rates: DataFrame, path: str) -> None:
+def write_vendor_rates(vendor_rates: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write carrier costs partitioned by carrier, one folder per ``i_vendor``.
 
     Rows are range-partitioned on (carrier, destination) first, so each task
@@ -28,7 +32,7 @@ def write_vendor_rates(vendor_rates: DataFrame, path: str) -> None:
     stays near carriers + tasks instead of carriers x tasks.
     """
     ranged = vendor_rates.repartitionByRange("i_vendor", "i_destination")
-    write_new_table(ranged, path, ("i_vendor",))
+    write_new_table(ranged, path, ("i_vendor",), mode)
 
 
 def read_vendor_rates(spark: SparkSession, path: str) -> DataFrame:
