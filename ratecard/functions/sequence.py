@@ -69,3 +69,37 @@ def prefix_bucket(prefix: str | Column, digits: int = 4) -> Column:
     """Leading characters of a prefix, a bucket that preserves text order."""
     c = F.col(prefix) if isinstance(prefix, str) else prefix
     return F.substring(c, 1, digits)
+
+
+def running_max_before(
+    df: DataFrame,
+    value: str,
+    order_cols: Sequence[str | Column],
+    bucket_cols: Sequence[Column],
+    partition_cols: Sequence[str] = (),
+    output: str = "max_before",
+) -> DataFrame:
+    """Add ``output`` = the largest ``value`` of the rows before each row.
+
+    Rows before a row are those earlier by ``order_cols`` within
+    ``partition_cols``; nulls are ignored and a row with nothing before it gets
+    null.  As in ``ordered_rank``, ``bucket_cols`` must be non-decreasing along
+    the sort order: the maxima of earlier buckets come from a small per-bucket
+    table, so one partition key holding most rows is still spread over its
+    buckets instead of sitting in one task.
+    """
+    bucket_names = [f"__bucket{i}" for i in range(len(bucket_cols))]
+    staged = df.select("*", *[b.alias(n) for b, n in zip(bucket_cols, bucket_names)])
+    keys = list(partition_cols) + bucket_names
+    per_bucket = staged.groupBy(*keys).agg(F.max(value).alias("__bucket_max"))
+    over_buckets = (
+        Window.partitionBy(*partition_cols)
+        .orderBy(*bucket_names)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    earlier_buckets = per_bucket.select(*keys, F.max("__bucket_max").over(over_buckets).alias("__prior_max"))
+    within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    out = staged.join(earlier_buckets, on=keys, how="inner").withColumn(
+        output, F.greatest(F.col("__prior_max"), F.max(value).over(within))
+    )
+    return out.drop(*bucket_names, "__prior_max")
