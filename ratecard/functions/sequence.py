@@ -103,3 +103,32 @@ def running_max_before(
         output, F.greatest(F.col("__prior_max"), F.max(value).over(within))
     )
     return out.drop(*bucket_names, "__prior_max")
+
+
+def earliest_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_cols: Sequence[str],
+    id_col: str,
+    eligible: Column | None = None,
+    output: str = "first_id",
+) -> DataFrame:
+    """Add ``output`` = the ``id_col`` of the earliest eligible row with the same ``keys``.
+
+    Earliest is by ``order_cols`` (the id last breaks ties).  Keys compare null
+    to null as equal; a key without an eligible row gets null.  The earliest
+    row per key is found by an aggregation that combines partially before the
+    shuffle, so a key held by many rows is never gathered into one task.
+    """
+    cond = eligible if eligible is not None else F.lit(True)
+    order = F.struct(*[F.col(c) for c in order_cols], F.col(id_col))
+    firsts = (
+        df.where(cond)
+        .groupBy(*[F.col(k).alias(f"__fk_{k}") for k in keys])
+        .agg(F.min_by(F.col(id_col), order).alias(output))
+    )
+    match = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__fk_{k}"))
+        match = c if match is None else match & c
+    return df.join(firsts, match, "left").drop(*[f"__fk_{k}" for k in keys])

@@ -8,11 +8,11 @@ order.  Nothing stored is ever updated or deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecard.functions.keys import name_key
-from ratecard.functions.sequence import ordered_rank
+from ratecard.functions.sequence import earliest_per_key, ordered_rank
 
 NAME_LIMIT = 30
 DESCRIPTION_LIMIT = 128
@@ -36,9 +36,8 @@ def judge_registrations(registrations: DataFrame, stored: DataFrame, kind: str)
     )
     reqs = reqs.withColumn("__pre", pre)
     # Among eligible requests with one name, the earliest is accepted.
-    by_name = Window.partitionBy("__key").orderBy(F.col("__pre").isNotNull(), "submitted_at", "reg_id")
-    reqs = reqs.withColumn("__n", F.row_number().over(by_name))
-    reason = F.coalesce(F.col("__pre"), F.when(F.col("__n") > 1, F.lit("duplicate_request")))
+    reqs = earliest_per_key(reqs, ["__key"], ["submitted_at"], "reg_id", F.col("__pre").isNull(), "__winner")
+    reason = F.coalesce(F.col("__pre"), F.when(F.col("reg_id") != F.col("__winner"), F.lit("duplicate_request")))
     return reqs.select("reg_id", "kind", "name", "description", "submitted_at", reason.alias("reason"))
 
 
@@ -117,10 +116,10 @@ def judge_rule_specs(resolved_specs: DataFrame, product_defs: DataFrame) -> Data
         .when(F.col("__stored").isNotNull(), "duplicate_rule")
     )
     s = s.withColumn("__pre", pre)
-    slot = Window.partitionBy("i_product", "i_group").orderBy(F.col("__pre").isNotNull(), "submitted_at", "spec_id")
-    s = s.withColumn("__n", F.row_number().over(slot))
-    reason = F.coalesce(F.col("__pre"), F.when(F.col("__n") > 1, F.lit("duplicate_rule")))
-    return s.withColumn("reason", reason).drop("__pre", "__n", "__stored")
+    # Among eligible specs for one product and group, the earliest stores its rule.
+    s = earliest_per_key(s, ["i_product", "i_group"], ["submitted_at"], "spec_id", F.col("__pre").isNull(), "__winner")
+    reason = F.coalesce(F.col("__pre"), F.when(F.col("spec_id") != F.col("__winner"), F.lit("duplicate_rule")))
+    return s.withColumn("reason", reason).drop("__pre", "__winner", "__stored")
 
 
 def define_products(judged_specs: DataFrame, product_defs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ratecard.functions.sequence import ordered_rank, running_max_before
+from ratecard.functions.sequence import earliest_per_key, ordered_rank, running_max_before
 
 
 def _rows(seed=7, n=600):
@@ -62,3 +62,18 @@ def test_ordered_rank_matches_brute_force(spark):
         upto = [o for o in rows if o[1] == r[1] and (o[2], o[0]) <= (r[2], r[0])]
         expected[r[0]] = (len(upto), sum(o[3] or 0 for o in upto))
     assert got == expected
+
+
+def test_earliest_per_key_matches_brute_force(spark):
+    rows = _rows(seed=5)
+    # Null senders form their own key; rows with a null value are not eligible.
+    rows = [(i, None if i % 13 == 0 else s, at, v) for i, s, at, v in rows]
+    got = earliest_per_key(
+        _frame(spark, rows), ["sender"], ["at"], "id", F.col("v").isNotNull(), "first"
+    ).select("id", "first")
+    got = {r["id"]: r["first"] for r in got.collect()}
+    expected = {}
+    for r in rows:
+        same = [o for o in rows if o[1] == r[1] and o[3] is not None]
+        expected[r[0]] = min(same, key=lambda o: (o[2], o[0]))[0] if same else None
+    assert got == expected
