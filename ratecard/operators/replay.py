@@ -233,6 +233,26 @@ def price_change_history(replay: RateReplay) -> DataFrame:
     )
 
 
+def carrier_price_index(replay: RateReplay) -> DataFrame:
+    """Per carrier and arrival month: how its quotes moved known prices.
+
+    Each applied quote of a row that already had a price just before the deck
+    (open or closed) counts once, so a month's mean weighs every deck by its
+    number of such quotes.  Inserts have no earlier price and are left out.
+    ``mean_relative_change`` skips earlier prices of zero.
+    """
+    q = replay.quotes.where(F.col("prev_price").isNotNull())
+    diff = F.col("price") - F.col("prev_price")
+    relative = F.when(F.col("prev_price") != 0, (diff / F.col("prev_price")).cast("double"))
+    return q.groupBy("i_vendor", F.trunc(F.col("as_of").cast("date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("quotes"),
+        F.count_if(diff > 0).cast("bigint").alias("raised"),
+        F.count_if(diff < 0).cast("bigint").alias("lowered"),
+        F.avg(diff).cast("decimal(20,10)").alias("mean_change"),
+        F.avg(relative).alias("mean_relative_change"),
+    )
+
+
 @dataclass(frozen=True)
 class DestinationReplay:
     """Results of a numbering-plan replay.

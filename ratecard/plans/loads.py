@@ -163,6 +163,12 @@ def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return rp.price_change_history(_rate_replay(t))
 
 
+def carrier_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier and month of arrival, how the replayed rate decks moved its known prices."""
+    t = common.load(spark, folder)
+    return rp.carrier_price_index(_rate_replay(t))
+
+
 def destination_change_labels(spark: SparkSession, folder: str) -> DataFrame:
     t = common.load(spark, folder)
     return dest_ops.destination_change_labels(common.destination_checks(t), t.destination_deck_lines, t.dest_groups, t.destinations)

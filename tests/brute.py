@@ -20,10 +20,12 @@ def _query(folder, sql):
     return [dict(zip(cols, r)) for r in rows]
 
 
-def rate_replay(folder, until=None, only=None, full=None):
+def rate_replay(folder, until=None, only=None, full=None, quotes=None):
     """Returns (final rows by key, changed count by deck, price history by key, stored prices).
 
-    ``only`` keeps one deck id; ``full`` then overrides its mode.
+    ``only`` keeps one deck id; ``full`` then overrides its mode.  A list passed
+    as ``quotes`` receives ``(i_vendor, received_at, price before, price after)``
+    for every applied quote of a known prefix.
     """
     decks = _query(folder, "WITH" + _RATE_LINES + "SELECT deck_id, i_vendor, full_load, received_at FROM rate_checks WHERE valid")
     if only is not None:
@@ -52,6 +54,8 @@ def rate_replay(folder, until=None, only=None, full=None):
                 continue
             key = (v, dest[prefix])
             old = state.get(key)
+            if quotes is not None:
+                quotes.append((v, as_of, None if old is None else old[0], price))
             if old is None or old[0] != price or old[1] != "O":
                 if old is None or old[0] != price:
                     h = history.setdefault(key, [0, None])

@@ -1,6 +1,7 @@
 """The set-based replays equal a deck-by-deck application of the load rules."""
 
 import datetime as dt
+import decimal
 
 import pytest
 
@@ -94,3 +95,36 @@ def test_rate_sheet_as_of_before_history_is_the_stored_sheet(spark):
     before = sheets.rate_sheet_as_of(spark, folder, moment=dt.datetime(2000, 1, 1))
     stored = sheets.rate_sheet(spark, folder)
     assert sorted(map(tuple, before.collect())) == sorted(map(tuple, stored.collect()))
+
+
+@pytest.mark.parametrize("scale", WIDE)
+def test_carrier_price_index(spark, scale):
+    folder = data_dir(scale)
+    quotes = []
+    rate_replay(folder, quotes=quotes)
+    groups = {}
+    for vendor, as_of, old, new in quotes:
+        if old is None:
+            continue
+        month = dt.date(as_of.year, as_of.month, 1)
+        groups.setdefault((vendor, month), []).append((old, new))
+    expected = {}
+    for key, moves in groups.items():
+        diffs = [new - old for old, new in moves]
+        relative = [float((new - old) / old) for old, new in moves if old != 0]
+        expected[key] = (
+            len(moves),
+            sum(d > 0 for d in diffs),
+            sum(d < 0 for d in diffs),
+            sum(diffs) / len(diffs),
+            sum(relative) / len(relative) if relative else None,
+        )
+    got = {(r["i_vendor"], r["month"]): r for r in _rows(loads.carrier_price_index(spark, folder))}
+    assert set(got) == set(expected)
+    for key, (n, raised, lowered, mean, rel) in expected.items():
+        r = got[key]
+        assert (r["quotes"], r["raised"], r["lowered"]) == (n, raised, lowered)
+        assert abs(r["mean_change"] - mean) <= decimal.Decimal("1e-10")
+        assert (r["mean_relative_change"] is None) == (rel is None)
+        if rel is not None:
+            assert r["mean_relative_change"] == pytest.approx(rel, rel=1e-9, abs=1e-12)
