@@ -116,7 +116,9 @@ def _load_rates(spark: SparkSession, folder: str, deck_id: int | None, full: boo
     deck_lines = t.rate_deck_lines.where(F.col("deck_id") == F.lit(deck_id))
     write_new_table(rates.unknown_rate_prefixes(deck_lines, t.destinations), f"{target}/unknown_prefixes")
     checks = common.rate_checks(t).where(F.col("deck_id") == F.lit(deck_id)).withColumn("full_load", F.lit(full))
-    write_new_table(rates.rate_load_summary(checks, deck_lines, t.destinations, t.vendor_rates), f"{target}/summary")
+    # The summary of one deck reads only its carrier's stored rows.
+    own_rates = t.vendor_rates.where(F.col("i_vendor") == F.lit(row["i_vendor"]))
+    write_new_table(rates.rate_load_summary(checks, deck_lines, t.destinations, own_rates), f"{target}/summary")
     return read_vendor_rates(spark, f"{target}/vendor_rates")
 
 

@@ -25,6 +25,26 @@ def test_single_rate_load(spark, scale, full):
     assert _state(job(spark, folder)) == {k: [normal(v[0]), v[1], v[2]] for k, v in expected.items()}
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_single_load_writes_the_deck_summary(spark, scale):
+    import tempfile
+
+    folder = data_dir(scale)
+    t = common.load(spark, folder)
+    valid = common.rate_checks(t).where("valid")
+    for full in (False, True):
+        # A deck of the requested mode, so the load's summary is the deck's own row.
+        row = valid.where(F.coalesce(F.col("full_load"), F.lit(False)) == F.lit(full)).orderBy("deck_id").first()
+        if row is None:
+            continue
+        target = tempfile.mkdtemp(prefix="load-", dir="/tmp") + "/out"
+        job = loads.load_rates_full if full else loads.load_rates_delta
+        job(spark, folder, deck_id=row["deck_id"], target=target)
+        written = [r.asDict() for r in spark.read.parquet(f"{target}/summary").collect()]
+        whole = loads.rate_load_summary(spark, folder).where(F.col("deck_id") == F.lit(row["deck_id"]))
+        assert written == [r.asDict() for r in whole.collect()]
+
+
 def test_loading_a_deck_twice_changes_nothing(spark):
     folder = data_dir("sf0.001")
     t = common.load(spark, folder)
