@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecard.llm.bpe import Tokenizer, read_ranks
+from ratecard.llm.fingerprints import fingerprint_edits
 from ratecard.llm.line_dedup import drop_repeated_lines
 from ratecard.llm.mixing import n_words, plan_mix, with_shards
 from ratecard.llm.near_duplicates import near_duplicate_groups
 from ratecard.llm.quality import quality_scorer, train_quality_model
+from ratecard.llm.sharding import assign_shards
+from ratecard.session import materialize
 
 GOOD_QUALITY = 0.7
 
@@ -66,3 +69,20 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents out to 24 shards with the same number of rows, but for one."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return assign_shards(materialize(docs, "document-sizes"), "doc_id").select(
+        "row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents before and after an edit that replaces half of the text."""
+    found = fingerprint_edits(read(spark, folder, "documents"))
+    return found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
