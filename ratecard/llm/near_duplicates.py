@@ -134,9 +134,10 @@ def near_duplicate_groups(
     )
     classes = materialize(classes, "shingle-classes")
     pairs = materialize(_candidates(classes), "candidate-pairs")
+    # Texts meet the ids in a merge join at every size, so that costs grow evenly.
     compared = pairs.select("id").union(pairs.select("hub")).distinct()
     sets = materialize(
-        texts.join(compared, texts.doc_id == compared.id, "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"),
+        texts.join(compared.hint("merge"), texts.doc_id == compared.id, "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"),
         "candidate-sets",
     )
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
