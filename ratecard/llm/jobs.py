@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from ratecard.llm.bpe import Tokenizer, read_ranks
 from ratecard.llm.fingerprints import fingerprint_edits
+from ratecard.llm.language_model import score_texts, train_language_model
 from ratecard.llm.line_dedup import drop_repeated_lines
 from ratecard.llm.mixing import n_words, plan_mix, with_shards
 from ratecard.llm.near_duplicates import near_duplicate_groups
+from ratecard.llm.nearest import nearest_neighbours
 from ratecard.llm.quality import quality_scorer, train_quality_model
 from ratecard.llm.sharding import assign_shards
 from ratecard.session import materialize
@@ -86,3 +88,16 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents before and after an edit that replaces half of the text."""
     found = fingerprint_edits(read(spark, folder, "documents"))
     return found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents under a model of six sevenths of them."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scored = score_texts(docs, train_language_model(docs.where(~held_out(7))))
+    return scored.select("doc_id", held_out(7).alias("held_out"), *scored.columns[1:])
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors)
