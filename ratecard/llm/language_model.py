@@ -9,7 +9,7 @@ Probabilities need two kinds of counts, and both are taken over all documents.
   make up at least 1 in 2**23 of all tokens go into the filter.  A pair enters once
   for each level of its count on a logarithmic scale; its count is read back by
   probing level after level until one is missing.  The share bounds the filter:
-  level k has at most 2**23 / 1.5**(k - 1) pairs, which makes 48 MB in all.
+  level k has at most 2**23 / 1.5**(k - 1) pairs, which makes 72 MB in all.
 
 A pair's probability is its count with the share of its first word that no kept pair
 uses left to the single-word probabilities (Witten-Bell smoothing), so everything adds
@@ -28,14 +28,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecard.llm.words import MULTIPLIER, WordHashes, mix, utf8
+from ratecard.llm.words import MULTIPLIER, WordHashes, mix, slices, utf8
 from ratecard.session import materialize
 
 END = xxhash.xxh3_64_intdigest(b"\n")  # no word holds a line end
 MOST_WORDS = 2**20
 MOST_PAIRS = 2**23
 STEP = 1.5
-BITS_PER_ENTRY = 16
+BITS_PER_ENTRY = 24
 SEGMENTS = 251
 
 
@@ -112,7 +112,7 @@ class LanguageModel:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
-    for batch in batches:
+    for batch in slices(batches):
         words, counts = np.unique(tokens(hashes, utf8(batch.column(0)))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
 
@@ -120,9 +120,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_pairs(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, model = WordHashes(), shared.value
-        for batch in batches:
+        for batch in slices(batches):
             classes = model.classes(tokens(hashes, utf8(batch.column(0)))[0])
-            pairs, counts = np.unique(model.pairs(classes) if len(classes) else classes, return_counts=True)
+            pairs, counts = np.unique(model.pairs(classes), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
     return run
@@ -177,9 +177,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, model = WordHashes(), shared.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches):
             texts = utf8(batch.column(batch.num_columns - 1))
             found, starts = tokens(hashes, texts)
             classes = model.classes(found)
