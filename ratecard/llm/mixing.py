@@ -101,7 +101,7 @@ def shard_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
       state -> state.taken)
     """
     node = quotas.agg(F.expr("transform(array_sort(collect_list(struct(number, quota))), x -> x.quota)").alias("quotas"))
-    nodes = node.select(F.lit(0).alias("first"), F.lit(shards).alias("shards"), "quotas")
+    nodes = node.where("size(quotas) > 0").select(F.lit(0).alias("first"), F.lit(shards).alias("shards"), "quotas")
     for _ in range((shards - 1).bit_length()):
         halves = nodes.withColumn("half", F.expr("cast(shards / 2 as int)")).withColumn("left", F.expr(left))
         both = """inline(if(shards = 1, array(struct(first, shards, quotas)), array(
@@ -176,7 +176,8 @@ def mix_documents(
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; all its columns come back.
     A null source is a source of its own, and documents without words count
-    nothing but may appear.  The same seed gives the same mix.
+    nothing but may appear.  The same seed gives the same mix.  A source meets its
+    target but for less than the size of its largest document.
     """
     mix = plan_mix(docs, weights, most_repeats, shards, seed)
     copies = with_shards(docs, mix, seed).select("row", F.posexplode("shards").alias("copy", "shard"))
