@@ -1,4 +1,4 @@
-"""Join helpers for bounded dimensions and hot keys."""
+"""Join helpers for hot keys."""
 
 from __future__ import annotations
 
@@ -6,17 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
-    unhinted, so the planner falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def salted_expand_join(
     many: DataFrame, few: DataFrame, key: str, salt_of_many: str, buckets: int = 32
 ) -> DataFrame:

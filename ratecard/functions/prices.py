@@ -54,8 +54,11 @@ def price_is_valid(text) -> Column:
 
 
 def rule_value(value) -> Column:
-    """The rule value as a price-precision decimal, null when not a number."""
-    return parse_price(value)
+    """The rule value with ten places, null when it is no number or has over ten digits before the point.
+
+    That is what a selling rate has room for; a deck price is bounded more tightly.
+    """
+    return F.when(is_numeral(value), F.trim(_col(value)).try_cast("decimal(20,10)"))
 
 
 def selling_rate(charge_type, value, cost) -> Column:

@@ -10,6 +10,8 @@ inside their own bucket.  The result equals the global row number.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,12 +99,16 @@ def running_max_before(
         .orderBy(*bucket_names)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    earlier_buckets = per_bucket.select(*keys, F.max("__bucket_max").over(over_buckets).alias("__prior_max"))
+    # A null in the partition columns is a key like any other.
+    earlier_buckets = per_bucket.select(
+        *[F.col(k).alias(f"__key_{k}") for k in keys], F.max("__bucket_max").over(over_buckets).alias("__prior_max")
+    )
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys])
     within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    out = staged.join(earlier_buckets, on=keys, how="inner").withColumn(
+    out = staged.join(earlier_buckets, same).withColumn(
         output, F.greatest(F.col("__prior_max"), F.max(value).over(within))
     )
-    return out.drop(*bucket_names, "__prior_max")
+    return out.drop(*bucket_names, *[f"__key_{k}" for k in keys], "__prior_max")
 
 
 def earliest_per_key(

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecard.functions.times import moment
 from ratecard.operators.decks import destination_deck_checks, parsed_rate_winners, rate_deck_checks, resolve_groups
 from ratecard.session import materialize
 from ratecard.sources.tables import Tables
@@ -42,7 +43,7 @@ def valid_rate_decks(t: Tables, until=None) -> DataFrame:
     """Valid rate decks to apply: ``deck_id, i_vendor, full_load, as_of``."""
     d = rate_checks(t).where("valid")
     if until is not None:
-        d = d.where(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
+        d = d.where(F.col("received_at") <= moment(until))
     return d.select("deck_id", "i_vendor", "full_load", F.col("received_at").alias("as_of"))
 
 

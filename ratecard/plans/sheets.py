@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecard.functions.joins import bounded_broadcast
 from ratecard.operators import lookups, pricing
 from ratecard.operators.replay import replay_rates
 from ratecard.plans import common
@@ -123,7 +122,7 @@ def rate_sheet_as_of(spark: SparkSession, folder: str, product: str | None = Non
     pid = lookups.product_id(t.products, product or common.default_product_name(t))
     moment = moment or common.DEFAULT_MOMENT
     pricing.check_rule_values(t.product_defs.where(F.col("i_product") == F.lit(pid)))
-    used = bounded_broadcast(_carriers_of(t, pid), 1_000_000)
+    used = _carriers_of(t, pid)
     rates = t.vendor_rates.join(used, "i_vendor", "left_semi")
     decks = common.valid_rate_decks(t, until=moment).join(used, "i_vendor", "left_semi")
     replayed = replay_rates(rates, t.destinations, decks, common.rate_quotes(t)).final
