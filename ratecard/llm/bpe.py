@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column, SparkSession
@@ -104,7 +105,8 @@ class Tokenizer:
 
         @F.pandas_udf("array<int>")
         def encode(texts: pd.Series) -> pd.Series:
-            return texts.map(lambda text: codec(ranks.value).encode(text or ""))
+            # Packed text by text: lists of Python numbers take ten times the memory.
+            return texts.map(lambda text: np.array(codec(ranks.value).encode(text or ""), np.int32))
 
         return encode(text)
 
