@@ -1,14 +1,17 @@
 """Every runnable job by name, and a command line to run one.
 
-    python -m ratecard.jobs JOB TABLES_DIR [--out FOLDER] [--show N]
+    python -m ratecard.jobs JOB TABLES_DIR [--product NAME] [--vendor NAME] [--deck ID]
+        [--file CSV] [--full] [--target FOLDER] [--out FOLDER] [--show N]
 
 runs the job on the tables in ``TABLES_DIR`` and either prints the first rows
-or writes the result as Parquet to ``FOLDER``.
+or writes the result as Parquet to ``FOLDER``.  An option that the job has no
+use for is an error.  The ``--target`` of a load can be the next job's ``TABLES_DIR``.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from ratecard.plans import catalog, decks, files, loads, reports, sheets
 from ratecard.streaming import decks as streams
@@ -42,7 +45,10 @@ JOBS = {
     "group_sizes": reports.group_sizes,
     "last_destination_command_per_prefix": decks.last_destination_command_per_prefix,
     "last_rate_command_per_prefix": decks.last_rate_command_per_prefix,
+    "full_deck_omissions": loads.full_deck_omissions,
+    "load_destination_file": loads.load_destination_file,
     "load_destinations": loads.load_destinations,
+    "load_rate_file": loads.load_rate_file,
     "load_rates_delta": loads.load_rates_delta,
     "load_rates_full": loads.load_rates_full,
     "missing_prefixes": loads.missing_prefixes,
@@ -97,12 +103,23 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Run one ratecard job on a folder of tariff tables.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables", help="folder holding <table>.parquet datasets")
+    parser.add_argument("--product", help="product name")
+    parser.add_argument("--vendor", help="carrier name")
+    parser.add_argument("--deck", dest="deck_id", type=int, help="deck id")
+    parser.add_argument("--file", dest="path", help="CSV deck to load")
+    parser.add_argument("--full", action="store_true", default=None, help="the CSV deck replaces all rates of the carrier")
+    parser.add_argument("--target", help="new folder for what the job itself writes")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--cores", type=int, default=8)
     args = parser.parse_args(argv)
-    spark = local_session(args.cores)
-    df = JOBS[args.job](spark, args.tables)
+    given = {k: v for k in ("product", "vendor", "deck_id", "path", "full", "target") if (v := getattr(args, k)) is not None}
+    known = inspect.signature(JOBS[args.job]).parameters
+    if unused := given.keys() - known.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unused))}")
+    if missing := [k for k, p in known.items() if p.default is p.empty and k not in ("spark", "folder", *given)]:
+        parser.error(f"{args.job} needs {', '.join(missing)}")
+    df = JOBS[args.job](local_session(args.cores), args.tables, **given)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -49,34 +49,39 @@ def winning_commands(lines: DataFrame, third: str = "price") -> DataFrame:
 
 
 def line_counts(lines: DataFrame, third: str) -> DataFrame:
-    """Per deck: accepted, ignored and blank lines, and short commands.
+    """Per deck: accepted, ignored and blank lines.
 
-    ``short`` counts commands with a null prefix or a null third field.  Each
-    line is reduced to fixed-width flags before duplicates are removed, so both
-    steps are hash aggregations with partial aggregation before the shuffle.
+    Each line is reduced to fixed-width flags before duplicates are removed, so
+    both steps are hash aggregations with partial aggregation before the shuffle.
     """
     cmd = is_command("action")
     blank = is_blank("action", "prefix", third)
-    short = cmd & (F.col("prefix").isNull() | F.col(third).isNull())
     per_line = (
         lines.select(
             "deck_id",
             "line_no",
             cmd.cast("int").alias("c"),
             blank.cast("int").alias("b"),
-            short.cast("int").alias("s"),
         )
         .groupBy("deck_id", "line_no")
-        .agg(F.max("c").alias("c"), F.max("b").alias("b"), F.max("s").alias("s"))
+        .agg(F.max("c").alias("c"), F.max("b").alias("b"))
     )
     return per_line.groupBy("deck_id").agg(
         F.sum("c").cast("bigint").alias("accepted"),
         F.sum((1 - F.col("c")) * (1 - F.col("b"))).cast("bigint").alias("ignored"),
         F.sum("b").cast("bigint").alias("blank"),
-        F.sum("s").cast("bigint").alias("short_lines"),
     )
 
 
+def short_commands(lines: DataFrame, third: str) -> DataFrame:
+    """Per deck that has any: ``short_lines``, its commands without a prefix or third field.
+
+    Only those few lines are shuffled.
+    """
+    short = is_command("action") & (F.col("prefix").isNull() | F.col(third).isNull())
+    return lines.where(short).groupBy("deck_id").agg(F.count_distinct("line_no").alias("short_lines"))
+
+
 def decks_of_kind(deck_files: DataFrame, kind: str) -> DataFrame:
     return deck_files.where(F.col("kind") == kind)
 
@@ -135,7 +140,7 @@ def rate_deck_checks(
     no carrier, when a command lacks a prefix or price, or when a winning
     command for a known prefix carries a price that is not a price.
     """
-    counts = line_counts(rate_lines, "price").select("deck_id", "short_lines")
+    counts = short_commands(rate_lines, "price")
     known = destinations.select(prefix_key("prefix").alias("prefix")).distinct()
     bad = (
         parsed_rate_winners(rate_lines)
@@ -164,7 +169,7 @@ def destination_deck_checks(deck_files: DataFrame, dest_lines: DataFrame) -> Dat
 
     Columns: ``deck_id, short_lines, valid, received_at``.
     """
-    counts = line_counts(dest_lines, "group_name").select("deck_id", "short_lines")
+    counts = short_commands(dest_lines, "group_name")
     short = F.coalesce(F.col("short_lines"), F.lit(0)).cast("bigint")
     return (
         decks_of_kind(deck_files, DESTINATIONS)

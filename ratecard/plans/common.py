@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecard.functions.times import moment
-from ratecard.operators.decks import destination_deck_checks, parsed_rate_winners, rate_deck_checks, resolve_groups
+from ratecard.operators.decks import (
+    DESTINATIONS,
+    decks_of_kind,
+    destination_deck_checks,
+    match_carrier,
+    parsed_rate_winners,
+    rate_deck_checks,
+    resolve_groups,
+)
 from ratecard.session import materialize
 from ratecard.sources.tables import Tables
 
@@ -25,6 +33,16 @@ def load(spark: SparkSession, folder: str) -> Tables:
     return Tables.load(spark, folder)
 
 
+def only_decks(t: Tables, *deck_ids: int) -> Tables:
+    """The same tables with the files and lines of some decks alone, so that no other deck is checked."""
+    mine = F.col("deck_id").isin(*deck_ids)
+    return t.replace(
+        deck_files=t.deck_files.where(mine),
+        rate_deck_lines=t.rate_deck_lines.where(mine),
+        destination_deck_lines=t.destination_deck_lines.where(mine),
+    )
+
+
 def rate_checks(t: Tables) -> DataFrame:
     """Per rate deck checks, materialized once: one small row per deck."""
     return t.derived(
@@ -79,29 +97,49 @@ def default_vendor_name(t: Tables) -> str:
     return row["name"]
 
 
+def _first_valid(t: Tables, decks: DataFrame, checks) -> int | None:
+    """The first valid deck of ``decks`` (``turn, deck_id``).
+
+    Decks are checked in growing groups, so the usual case costs a few decks
+    however many have arrived.
+    """
+    size, after = 8, None
+    while True:
+        left = decks if after is None else decks.where(
+            (F.col("turn") > after["turn"]) | ((F.col("turn") == after["turn"]) & (F.col("deck_id") > after["deck_id"]))
+        )
+        group = left.distinct().orderBy("turn", "deck_id").limit(size).collect()
+        if not group:
+            return None
+        some = only_decks(t, *(r["deck_id"] for r in group))
+        valid = {r["deck_id"] for r in checks(some).where("valid").select("deck_id").collect()}
+        for row in group:
+            if row["deck_id"] in valid:
+                return row["deck_id"]
+        size, after = min(2 * size, 1024), group[-1]
+
+
 def default_rate_deck(t: Tables, full: bool | None) -> int:
     """The smallest valid rate deck, preferring decks of the requested mode.
 
     A deck of the other mode can still be applied in the requested mode, so
     it is the fallback when no deck of that mode is valid.
     """
-    d = rate_checks(t).where("valid")
-    if full is not None:
-        mode = F.coalesce(F.col("full_load"), F.lit(False)) == F.lit(full)
-        d = d.orderBy(F.when(mode, 0).otherwise(1), "deck_id")
-    else:
-        d = d.orderBy("deck_id")
-    row = d.select("deck_id").first()
-    if row is None:
+    turn = F.lit(0) if full is None else F.when(F.coalesce("full_load", F.lit(False)) == F.lit(full), 0).otherwise(1)
+    known = match_carrier(t.deck_files, t.carriers).where("i_vendor is not null and deck_id is not null")
+    deck_id = _first_valid(t, known.select(turn.alias("turn"), "deck_id"), rate_checks)
+    if deck_id is None:
         raise ValueError("no valid rate deck")
-    return row["deck_id"]
+    return deck_id
 
 
 def default_destination_deck(t: Tables) -> int:
-    row = destination_checks(t).where("valid").agg(F.min("deck_id").alias("d")).first()
-    if row is None or row["d"] is None:
+    """The smallest valid numbering-plan deck."""
+    decks = decks_of_kind(t.deck_files, DESTINATIONS).where("deck_id is not null")
+    deck_id = _first_valid(t, decks.select(F.lit(0).alias("turn"), "deck_id"), destination_checks)
+    if deck_id is None:
         raise ValueError("no valid numbering-plan deck")
-    return row["d"]
+    return deck_id
 
 
 def rate_deck_row(t: Tables, deck_id: int):

@@ -7,6 +7,8 @@ A replay applies every valid deck in arrival order in one set-based plan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,12 @@ from ratecard.functions.sequence import ordered_rank
 from ratecard.operators import lookups, rates
 from ratecard.operators import destinations as dest_ops
 from ratecard.operators import replay as rp
+from ratecard.operators.decks import DESTINATIONS, RATES, match_carrier
 from ratecard.plans import common
-from ratecard.schema import DESTINATIONS, VENDOR_RATES
-from ratecard.session import new_folder
-from ratecard.sources.store import read_written, write_new_table, write_vendor_rates, read_vendor_rates
-from ratecard.sources.tables import Tables
+from ratecard.session import materialize, new_folder
+from ratecard.sources import deck_csv
+from ratecard.sources.store import read_written, write_new_table
+from ratecard.sources.tables import Tables, name_previous_version, table_path
 
 
 def _one_deck(spark: SparkSession, row) -> DataFrame:
@@ -69,16 +72,12 @@ def deck_price_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     t = common.load(spark, folder)
-    from ratecard.operators.decks import match_carrier
-
     m = rates.missing_prefixes(match_carrier(t.deck_files, t.carriers), t.rate_deck_lines, t.destinations, t.vendor_rates)
     return m.select("deck_id", "prefix", "price")
 
 
 def rates_for_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     t = common.load(spark, folder)
-    from ratecard.operators.decks import match_carrier
-
     m = rates.missing_prefixes(match_carrier(t.deck_files, t.carriers), t.rate_deck_lines, t.destinations, t.vendor_rates)
     return m.select("deck_id", "i_destination", "i_vendor")
 
@@ -87,49 +86,89 @@ def close_vendor_rates(spark: SparkSession, folder: str, deck_id: int | None = N
     """Close the open rates a full deck omits, without applying its prices.
 
     Default deck: the smallest full rate deck of a known carrier.  Writes the
-    new table to a fresh folder and returns it read back.
+    new version of the tables to a fresh folder and returns the rates read back.
     """
     t = common.load(spark, folder)
-    checks = common.rate_checks(t)
+    decks = match_carrier(t.deck_files, t.carriers)
     if deck_id is None:
-        row = checks.where(F.col("full_load") & F.col("i_vendor").isNotNull()).orderBy("deck_id").first()
+        row = decks.where(F.col("full_load") & F.col("i_vendor").isNotNull()).orderBy("deck_id").first()
         if row is None:
             raise common.InvalidDeck("no full rate deck of a known carrier")
     else:
-        row = common.rate_deck_row(t, deck_id)
+        row = decks.where(F.col("deck_id") == F.lit(deck_id)).first()
+        if row is None:
+            raise common.InvalidDeck(f"no rate deck {deck_id}")
         if row["i_vendor"] is None:
             raise common.InvalidDeck(f"rate deck {deck_id} names no known carrier")
     new = rates.close_vendor_rates(row["deck_id"], row["i_vendor"], row["received_at"], t.rate_deck_lines, t.destinations, t.vendor_rates)
-    target = target or new_folder(spark, "vendor-rates")
-    write_vendor_rates(new, target)
-    return read_vendor_rates(spark, target)
+    return _new_version(spark, folder, target or new_folder(spark, "vendor-rates"), "vendor_rates", new)
 
 
-def _load_rates(spark: SparkSession, folder: str, deck_id: int | None, full: bool, target: str | None) -> DataFrame:
-    t = common.load(spark, folder)
-    deck_id = deck_id if deck_id is not None else common.default_rate_deck(t, full)
+def _new_version(spark: SparkSession, folder: str, target: str, name: str, table: DataFrame) -> DataFrame:
+    """Write a changed table to ``target``, which jobs can then use in place of ``folder``."""
+    write_new_table(table, table_path(target, name))
+    name_previous_version(spark, target, folder)
+    return read_written(spark, table_path(target, name), name)
+
+
+def _load_rates(spark: SparkSession, folder: str, t: Tables, deck_id: int, full: bool, target: str | None) -> DataFrame:
+    t = common.only_decks(t, deck_id)
     row = common.require_valid_rate_deck(t, deck_id)
     deck = _one_deck(spark, row).withColumn("full_load", F.lit(full))
-    result = rp.replay_rates(t.vendor_rates, t.destinations, deck, common.rate_quotes(t).where(F.col("deck_id") == F.lit(deck_id)))
+    result = rp.replay_rates(t.vendor_rates, t.destinations, deck, common.rate_quotes(t))
     target = (target or new_folder(spark, "rate-load")).rstrip("/")
-    write_vendor_rates(result.final, f"{target}/vendor_rates")
-    deck_lines = t.rate_deck_lines.where(F.col("deck_id") == F.lit(deck_id))
-    write_new_table(rates.unknown_rate_prefixes(deck_lines, t.destinations), f"{target}/unknown_prefixes")
-    checks = common.rate_checks(t).where(F.col("deck_id") == F.lit(deck_id)).withColumn("full_load", F.lit(full))
+    loaded = _new_version(spark, folder, target, "vendor_rates", result.final)
+    write_new_table(rates.unknown_rate_prefixes(t.rate_deck_lines, t.destinations), f"{target}/unknown_prefixes")
+    checks = common.rate_checks(t).withColumn("full_load", F.lit(full))
     # The summary of one deck reads only its carrier's stored rows.
     own_rates = t.vendor_rates.where(F.col("i_vendor") == F.lit(row["i_vendor"]))
-    write_new_table(rates.rate_load_summary(checks, deck_lines, t.destinations, own_rates), f"{target}/summary")
-    return read_vendor_rates(spark, f"{target}/vendor_rates")
+    write_new_table(rates.rate_load_summary(checks, t.rate_deck_lines, t.destinations, own_rates), f"{target}/summary")
+    return loaded
+
+
+def _uploaded(t: Tables, spark: SparkSession, path: str, kind: str, vendor: str | None, full: bool | None, received_at) -> tuple[Tables, int]:
+    """The tables with one CSV file, read in file order, as their only deck, and its new id."""
+    deck_id = (t.deck_files.agg(F.max("deck_id")).first()[0] or 0) + 1
+    at = received_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    file = spark.createDataFrame([(deck_id, kind, vendor, full, path, at, at)], t.deck_files.schema)
+    name, read = {
+        RATES: ("rate_deck_lines", deck_csv.read_rate_deck_csv),
+        DESTINATIONS: ("destination_deck_lines", deck_csv.read_destination_deck_csv),
+    }[kind]
+    lines = read(spark, path).withColumn("deck_id", F.lit(deck_id).cast("long")).withColumnRenamed("position", "line_no")
+    return t.replace(deck_files=file, **{name: materialize(lines, "uploaded-deck")}), deck_id
+
+
+def load_rate_file(
+    spark: SparkSession, folder: str, path: str, vendor: str, full: bool = False, received_at=None, target: str | None = None
+) -> DataFrame:
+    """Apply an uploaded CSV file of a named carrier; unknown names and invalid files raise.
+
+    ``full`` also closes the carrier's open rates that the file omits.
+    ``received_at`` (default: now, in UTC) stamps the changed rates.
+    """
+    t = common.load(spark, folder)
+    lookups.vendor_id(t.carriers, vendor)
+    t, deck_id = _uploaded(t, spark, path, RATES, vendor, full, received_at)
+    return _load_rates(spark, folder, t, deck_id, full, target)
+
+
+def load_destination_file(spark: SparkSession, folder: str, path: str, received_at=None, target: str | None = None) -> DataFrame:
+    """Apply an uploaded CSV file to the numbering plan; an invalid file raises."""
+    t, deck_id = _uploaded(common.load(spark, folder), spark, path, DESTINATIONS, None, None, received_at)
+    return _load_destinations(spark, folder, t, deck_id, target)
 
 
 def load_rates_delta(spark: SparkSession, folder: str, deck_id: int | None = None, target: str | None = None) -> DataFrame:
     """Apply one rate deck as a partial update.  Default: the smallest valid delta deck."""
-    return _load_rates(spark, folder, deck_id, False, target)
+    t = common.load(spark, folder)
+    return _load_rates(spark, folder, t, common.default_rate_deck(t, False) if deck_id is None else deck_id, False, target)
 
 
 def load_rates_full(spark: SparkSession, folder: str, deck_id: int | None = None, target: str | None = None) -> DataFrame:
     """Apply one rate deck as a full replacement.  Default: the smallest valid full deck."""
-    return _load_rates(spark, folder, deck_id, True, target)
+    t = common.load(spark, folder)
+    return _load_rates(spark, folder, t, common.default_rate_deck(t, True) if deck_id is None else deck_id, True, target)
 
 
 def _rate_replay(t: Tables, until=None, carriers: DataFrame | None = None) -> rp.RateReplay:
@@ -141,17 +180,19 @@ def _rate_replay(t: Tables, until=None, carriers: DataFrame | None = None) -> rp
     return rp.replay_rates(stored, t.destinations, decks, common.rate_quotes(t))
 
 
-def replay_rate_decks(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def replay_rate_decks(spark: SparkSession, folder: str, target: str | None = None, log: str | None = None) -> DataFrame:
     """Stored costs with every valid rate deck applied in arrival order.
 
-    Writes the final table and the list of skipped (invalid) decks to a fresh
-    folder; returns the final table read back.
+    Writes a new version of the tables and the list of skipped (invalid) decks to
+    a fresh folder; returns the final rates read back.  To go on after an earlier
+    replay, give the folder of its ``deck_load_log``: the decks in it are left out.
     """
     t = common.load(spark, folder)
+    if log:
+        t = t.replace(deck_files=t.deck_files.join(spark.read.parquet(log).select("deck_id"), "deck_id", "left_anti"))
     target = (target or new_folder(spark, "rate-replay")).rstrip("/")
     write_new_table(common.rate_checks(t).where(~F.col("valid")).select("deck_id", "i_vendor", "short_lines", "bad_prices"), f"{target}/skipped")
-    write_vendor_rates(_rate_replay(t).final, f"{target}/vendor_rates")
-    return read_vendor_rates(spark, f"{target}/vendor_rates")
+    return _new_version(spark, folder, target, "vendor_rates", _rate_replay(t).final)
 
 
 def rates_as_of(spark: SparkSession, folder: str, moment=None) -> DataFrame:
@@ -171,6 +212,12 @@ def carrier_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return rp.carrier_price_index(_rate_replay(t))
 
 
+def full_deck_omissions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every open rate, how many of its carrier's full decks leave it out."""
+    t = common.load(spark, folder)
+    return rates.full_deck_omissions(match_carrier(t.deck_files, t.carriers), t.rate_deck_lines, t.destinations, t.vendor_rates)
+
+
 def destination_change_labels(spark: SparkSession, folder: str) -> DataFrame:
     t = common.load(spark, folder)
     return dest_ops.destination_change_labels(common.destination_checks(t), t.destination_deck_lines, t.dest_groups, t.destinations)
@@ -193,21 +240,24 @@ def load_destinations(spark: SparkSession, folder: str, deck_id: int | None = No
     new table, the lines dropped for unknown groups, and the summary.
     """
     t = common.load(spark, folder)
-    deck_id = deck_id if deck_id is not None else common.default_destination_deck(t)
-    row = common.destination_checks(t).where(F.col("deck_id") == F.lit(deck_id)).first()
+    return _load_destinations(spark, folder, t, common.default_destination_deck(t) if deck_id is None else deck_id, target)
+
+
+def _load_destinations(spark: SparkSession, folder: str, t: Tables, deck_id: int, target: str | None) -> DataFrame:
+    t = common.only_decks(t, deck_id)
+    checks = common.destination_checks(t)
+    row = checks.first()
     if row is None:
         raise common.InvalidDeck(f"no numbering-plan deck {deck_id}")
     if not row["valid"]:
         raise common.InvalidDeck(f"numbering-plan deck {deck_id} has {row['short_lines']} incomplete commands")
     deck = spark.createDataFrame([(deck_id, row["received_at"])], "deck_id bigint, as_of timestamp_ntz")
-    result = rp.replay_destinations(t.destinations, deck, common.destination_commands(t).where(F.col("deck_id") == F.lit(deck_id)))
+    result = rp.replay_destinations(t.destinations, deck, common.destination_commands(t))
     target = (target or new_folder(spark, "destination-load")).rstrip("/")
-    write_new_table(result.final, f"{target}/destinations")
-    lines = t.destination_deck_lines.where(F.col("deck_id") == F.lit(deck_id))
-    write_new_table(dest_ops.unknown_groups(lines, t.dest_groups), f"{target}/unknown_groups")
-    checks = common.destination_checks(t).where(F.col("deck_id") == F.lit(deck_id))
-    write_new_table(dest_ops.destination_load_summary(checks, lines, t.dest_groups, t.destinations), f"{target}/summary")
-    return read_written(spark, f"{target}/destinations", "destinations")
+    loaded = _new_version(spark, folder, target, "destinations", result.final)
+    write_new_table(dest_ops.unknown_groups(t.destination_deck_lines, t.dest_groups), f"{target}/unknown_groups")
+    write_new_table(dest_ops.destination_load_summary(checks, t.destination_deck_lines, t.dest_groups, t.destinations), f"{target}/summary")
+    return loaded
 
 
 def _destination_replay(t: Tables) -> rp.DestinationReplay:
@@ -219,8 +269,7 @@ def replay_destination_decks(spark: SparkSession, folder: str, target: str | Non
     t = common.load(spark, folder)
     target = (target or new_folder(spark, "destination-replay")).rstrip("/")
     write_new_table(common.destination_checks(t).where(~F.col("valid")).select("deck_id", "short_lines"), f"{target}/skipped")
-    write_new_table(_destination_replay(t).final, f"{target}/destinations")
-    return read_written(spark, f"{target}/destinations", "destinations")
+    return _new_version(spark, folder, target, "destinations", _destination_replay(t).final)
 
 
 def regroup_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,8 +280,8 @@ def regroup_history(spark: SparkSession, folder: str) -> DataFrame:
 def deck_load_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Every deck in replay order, whether it was applied and how many stored rows it changed.
 
-    The log is written to a fresh folder; it is the record a restarted replay
-    resumes from.
+    The log is written to a fresh folder; given to ``replay_rate_decks``, it is
+    the record that a later replay goes on from.
     """
     t = common.load(spark, folder)
     rate_changed = rp.rate_changes_per_deck(_rate_replay(t))

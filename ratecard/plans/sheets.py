@@ -134,6 +134,7 @@ def sheet_changes_after_rate_load(spark: SparkSession, folder: str, product: str
     t = common.load(spark, folder)
     pid = lookups.product_id(t.products, product or common.default_product_name(t))
     deck_id = deck_id if deck_id is not None else common.default_rate_deck(t, None)
+    t = common.only_decks(t, deck_id)
     row = common.require_valid_rate_deck(t, deck_id)
     deck = spark.createDataFrame(
         [(deck_id, row["i_vendor"], bool(row["full_load"]), row["received_at"])],

@@ -7,7 +7,7 @@ digits and timestamps as ``yyyy-MM-dd HH:mm:ss``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecard.schema import PRICE, RATE
@@ -25,14 +25,24 @@ CSV_OPTIONS = {
 SHEET_TEXT_SCHEMA = "prefix string, group_name string, cost string, rate string, last_updated string"
 
 
+def plain_digits(name: str) -> Column:
+    """A decimal column as text, never in exponent form, whatever the session's ANSI setting.
+
+    Spark may write a fraction near 0 with an exponent, so 1 is added to it first.
+    """
+    size = F.abs(F.col(name))
+    fraction = (size % F.lit(1).cast("decimal(1,0)") + F.lit(1).cast("decimal(1,0)")).cast("string")
+    return F.concat(F.when(F.col(name) < 0, "-").otherwise(""), F.floor(size).cast("string"), F.substr(fraction, F.lit(2)))
+
+
 def sheet_as_text(sheet: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Sheet columns rendered as the text written to the file."""
     return sheet.select(
         *extra,
         "prefix",
         "group_name",
-        F.col("cost").cast("string").alias("cost"),
-        F.col("rate").cast("string").alias("rate"),
+        plain_digits("cost").alias("cost"),
+        plain_digits("rate").alias("rate"),
         F.date_format("last_updated", TIMESTAMP_FORMAT).alias("last_updated"),
     )
 

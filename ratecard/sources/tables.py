@@ -8,12 +8,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, fields
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecard.schema import ALL_TABLES, STORED_TABLES
 
 
+PREVIOUS_VERSION = "previous_version"
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
@@ -25,22 +30,64 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, verify: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
-    With ``verify`` the file footers are checked first: a missing column or a
-    column of another type raises ``SchemaMismatch`` naming table and column.
+    A load's output holds only the tables it changed; the others are read from
+    the version before it (see ``name_previous_version``).  With ``verify`` the
+    files are checked first: a missing column or a column of another type in any
+    of them raises ``SchemaMismatch`` naming table and column.
     """
-    schema = ALL_TABLES[name]
     path = table_path(folder, name)
+    try:
+        table = spark.read.schema(ALL_TABLES[name]).parquet(path)
+    except AnalysisException as error:
+        previous = _previous_version(spark, folder) if error.getCondition() == "PATH_NOT_FOUND" else None
+        if previous is None:
+            raise
+        return read_table(spark, previous, name, verify)
     if verify:
-        found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-        for field in schema.fields:
-            if field.name not in found:
-                raise SchemaMismatch(f"{name}: missing column {field.name}")
-            if found[field.name] != field.dataType:
-                raise SchemaMismatch(
-                    f"{name}: column {field.name} is {found[field.name].simpleString()}, "
-                    f"expected {field.dataType.simpleString()}"
-                )
-    return spark.read.schema(schema).parquet(path)
+        _verify_files(spark, path, name, table)
+    return table
+
+
+def name_previous_version(spark: SparkSession, folder: str, previous: str) -> None:
+    """Record that ``folder`` continues the tables of ``previous``, so that jobs can run on it."""
+    spark.createDataFrame([(previous,)], "folder string").coalesce(1).write.parquet(table_path(folder, PREVIOUS_VERSION))
+
+
+def _previous_version(spark: SparkSession, folder: str) -> str | None:
+    try:
+        return spark.read.schema("folder string").parquet(table_path(folder, PREVIOUS_VERSION)).first()["folder"]
+    except AnalysisException:
+        return None
+
+
+def _verify_files(spark: SparkSession, path: str, name: str, table: DataFrame) -> None:
+    """Compare every file's columns with the declared ones.
+
+    Spark merges the schemas of all files in parallel, which finds other types.
+    A column that only some files lack reads as null there, so just the files
+    with a column full of nulls are opened one by one.
+    """
+    try:
+        _compare(name, spark.read.option("mergeSchema", "true").parquet(path))
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+        raise SchemaMismatch(f"{name}: files hold a column with different types") from error
+    filled = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in table.columns])
+    for row in filled.where(F.least(*table.columns) == 0).select("file").toLocalIterator():
+        _compare(name, spark.read.parquet(row["file"]))
+
+
+def _compare(name: str, found: DataFrame) -> None:
+    types = {f.name: f.dataType for f in found.schema.fields}
+    for column in ALL_TABLES[name].fields:
+        if column.name not in types:
+            raise SchemaMismatch(f"{name}: missing column {column.name}")
+        if types[column.name] != column.dataType:
+            raise SchemaMismatch(
+                f"{name}: column {column.name} is {types[column.name].simpleString()}, "
+                f"expected {column.dataType.simpleString()}"
+            )
 
 
 @dataclass(frozen=True)
