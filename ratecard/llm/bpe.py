@@ -13,11 +13,12 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -103,10 +104,14 @@ class Tokenizer:
         """The token ids of a text, as an array; a null text has none."""
         ranks = self.ranks
 
-        @F.pandas_udf("array<int>")
-        def encode(texts: pd.Series) -> pd.Series:
-            # Packed text by text: lists of Python numbers take ten times the memory.
-            return texts.map(lambda text: np.array(codec(ranks.value).encode(text or ""), np.int32))
+        @F.arrow_udf("array<int>")
+        def encode(texts: pa.Array) -> pa.Array:
+            # One text at a time is a Python object, and all ids share one packed array.
+            ids, ends = array("i"), [0]
+            for text in texts:
+                ids.extend(codec(ranks.value).encode(text.as_py() or ""))
+                ends.append(len(ids))
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.asarray(ids)))
 
         return encode(text)
 
@@ -114,8 +119,8 @@ class Tokenizer:
         """The bytes that an array of token ids stands for; null stands for none."""
         ranks = self.ranks
 
-        @F.pandas_udf("binary")
-        def decode(series: pd.Series) -> pd.Series:
-            return series.map(lambda ids: codec(ranks.value).decode([] if ids is None else list(ids)))
+        @F.arrow_udf("binary")
+        def decode(lists: pa.Array) -> pa.Array:
+            return pa.array((codec(ranks.value).decode(ids.as_py() or []) for ids in lists), pa.binary())
 
         return decode(ids)
