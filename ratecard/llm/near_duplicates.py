@@ -9,10 +9,11 @@ shingles reaches a threshold; groups are the connected components of the links.
 2. Documents with equal sets form a class that its smallest id stands for, so
    any number of exact copies costs one set.
 3. Signatures are cut into bands.  Documents that share a band are candidates.
-   Instead of all pairs of a bucket, its members are compared with two hubs of
-   the bucket: its smallest id and the member with the smallest hash.  Runs of
-   two bands give smaller buckets of more similar documents with hubs of their
-   own, which catch members that differ from the hubs of the wide bucket.
+   Instead of all pairs of a bucket at once, its members are compared with a few
+   hubs in each round: the member with the most links so far, and a sample that
+   grows fourfold.  Members that are in one component by then need no comparison,
+   so the original of many edited copies soon settles its bucket.  Rounds end when
+   every two members of a bucket were compared or are in one component.
 4. Candidate pairs are confirmed on the full sets and grouped.
 """
 
@@ -61,12 +62,12 @@ def superminhash(elements: np.ndarray, size: int) -> np.ndarray:
 
 
 def _band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
-    """Hashes of each band, then of each band with the one after it."""
+    """A hash of each band."""
     rows = signature.reshape(bands, -1)
     keys = np.arange(1, bands + 1, dtype=np.uint64)
     for column in rows.T:
         keys = mix(keys * MULTIPLIER + column)
-    return np.concatenate([keys, mix(keys * MULTIPLIER + np.roll(keys, -1))]).astype(np.int64)
+    return keys.astype(np.int64)
 
 
 def _describe(width: int, bands: int, rows: int):
@@ -97,19 +98,61 @@ def _sets(width: int):
     return run
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (id, hub) of class representatives that share a bucket with a hub."""
-    members = classes.select("id", F.explode("bands").alias("bucket"))
-    hubs = (
-        members.groupBy("bucket")
-        .agg(F.min("id").alias("first"), F.min_by("id", F.xxhash64("id", "bucket")).alias("other"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("bucket", F.explode(F.array_distinct(F.array("first", "other"))).alias("hub"))
+def _with_hubs(members: DataFrame, sample: int) -> DataFrame:
+    """The members of buckets with two components or more, and which of them are hubs: the best linked and about ``sample`` others."""
+    draw = F.xxhash64("id")
+    buckets = members.groupBy("bucket").agg(
+        F.max_by("id", F.struct("n_links", draw)).alias("best"), F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    pairs = members.join(hubs, "bucket").where("id <> hub")
+    is_hub = (F.col("id") == F.col("best")) | (F.pmod(draw, F.lit(2**31)) / 2**31 * F.col("n") < sample)
+    return members.join(buckets.where("low < high").select("bucket", "best", "n"), "bucket").select(*members.columns, is_hub.alias("is_hub"))
+
+
+def _candidates(members: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (id, hub) from two components that share a bucket; sets of too different sizes cannot be similar enough."""
+    hubs = members.where("is_hub").select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"), F.col("size").alias("hub_size"))
+    pairs = members.join(hubs, "bucket").where("component <> hub_component")
+    pairs = pairs.where(F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent)
     return pairs.select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct()
 
 
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    common = F.size(F.array_intersect("shingles", "hub_shingles"))
+    union = F.size("shingles") + F.size("hub_shingles") - common
+    return (
+        pairs.join(sets, "id")
+        .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
+        .where(common * 100 >= union * percent)
+        .select("id", "hub")
+    )
+
+
+def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of all linked members; ``members`` has one row (bucket, id, size) for each place in a bucket."""
+    components = members.sparkSession.createDataFrame([], "node long, component long")
+    members = members.select("*", F.col("id").alias("component"), F.lit(0).cast("long").alias("n_links"))
+    compared = links = None
+    sample = 0
+    while True:
+        members = materialize(_with_hubs(members, sample), "bucket-members")
+        if members.isEmpty():
+            return components
+        pairs = _candidates(members, percent)
+        if compared is not None:
+            pairs = pairs.join(compared, ["id", "hub"], "left_anti")
+        pairs = materialize(pairs, "candidate-pairs")
+        found = materialize(_similar(pairs, sets, percent), "similar-pairs")
+        compared = compared.union(pairs) if compared is not None else pairs
+        links = links.union(found) if links is not None else found
+        members = members.where("not is_hub").drop("is_hub")
+        if not found.isEmpty():
+            components = connected_components(components.union(found))
+            n_links = links.select(F.explode(F.array("id", "hub")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
+            members = members.join(components.join(n_links, "node").withColumnsRenamed({"node": "id", "component": "now"}), "id", "left")
+            members = members.select("bucket", "id", "size", F.coalesce("now", "component").alias("component"), F.coalesce("n", "n_links").alias("n_links"))
+        sample = max(4, 4 * sample)
+
+
 def near_duplicate_groups(
     docs: DataFrame, percent: int = 80, width: int = 5, bands: int = 24, rows: int = 6
 ) -> DataFrame:
@@ -130,25 +173,19 @@ def near_duplicate_groups(
     classes = (
         described.where("digest is not null and doc_id is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     )
     classes = materialize(classes, "shingle-classes")
-    pairs = materialize(_candidates(classes), "candidate-pairs")
+    members = classes.select(F.explode("bands").alias("bucket"), "id", "size")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = materialize(members.join(shared, "bucket"), "shared-buckets")
     # Texts meet the ids in a merge join at every size, so that costs grow evenly.
-    compared = pairs.select("id").union(pairs.select("hub")).distinct()
+    compared = members.select("id").distinct()
     sets = materialize(
         texts.join(compared.hint("merge"), texts.doc_id == compared.id, "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"),
         "candidate-sets",
     )
-    common = F.size(F.array_intersect("shingles", "hub_shingles"))
-    union = F.size("shingles") + F.size("hub_shingles") - common
-    links = (
-        pairs.join(sets, "id")
-        .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
-        .where(common * 100 >= union * percent)
-        .select("id", "hub")
-    )
-    components = connected_components(links)
+    components = _components(members, sets, percent)
     of_class = classes.select("digest", "id").join(components, F.col("id") == F.col("node"), "left")
     of_class = of_class.select("digest", F.coalesce("component", "id").alias("class_component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_component", "doc_id"))

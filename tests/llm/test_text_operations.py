@@ -1,6 +1,7 @@
 """Operations on documents against plain versions over all pairs or lines."""
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -50,6 +51,20 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
             assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), top(row.doc_id), top(row.doc_id) == row.doc_id)
 
 
+def test_separately_edited_copies_are_one_group(spark):
+    # Made-up words: each copy is similar enough to the original only, whose id is in the middle.
+    rand = random.Random(5)
+    original = [f"w{rand.randrange(10**6)}" for _ in range(500)]
+    texts = []
+    for i in range(300):
+        words = list(original)
+        for place in range(i % 60, 500, 72) if i != 150 else ():
+            words[place] = f"new{i}x{place}"
+        texts.append((i, " ".join(words)))
+    found = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), percent=85).collect()
+    assert len(found) == 300 and {r.component_id for r in found} == {0}
+
+
 def test_superminhash_estimates_similarity():
     elements = mix(np.arange(3000, dtype=np.uint64))
     a, b = superminhash(elements[:2000], 256), superminhash(elements[1000:], 256)
