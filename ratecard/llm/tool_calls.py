@@ -114,8 +114,16 @@ def steps(calls: DataFrame) -> DataFrame:
     return state.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("step")).alias("step"))
 
 
+def _earliest(rows: DataFrame, columns: list[str], label: str) -> tuple[DataFrame, DataFrame]:
+    """The earliest row of each identifier in a conversation, by ``columns``, and all other rows."""
+    rows = materialize(rows.select("conv_id", "call_id", *columns, F.monotonically_increasing_id().alias("row")), label)
+    first = rows.groupBy("conv_id", "call_id").agg(F.min(F.struct(*columns, "row")).alias("first")).select("first.row")
+    first = materialize(first, f"{label}-first")
+    return rows.join(first, "row", "left_semi").drop("row"), rows.join(first, "row", "left_anti").drop("row")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """Return (conv_id, step, turn, status, call_id, errors, line), one row for each call and each stray result.
+    """Return (conv_id, step, turn, status, call_id, errors, line), one row for each call and each result that no call shows.
 
     ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON text) and
     ``parent_id``; ``results`` has ``conv_id``, ``turn``, ``call_id`` and ``result``; other
@@ -124,31 +132,40 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
     ``status`` is ``ok``, ``invalid`` (see ``errors``), ``unanswered``, ``circular``, or ``stray`` for
     a result without a call, which has no step.  Of calls or results that share an
-    identifier within a conversation, the earliest counts (ties: the smallest text).
+    identifier within a conversation, the earliest are linked (ties: the smallest text).
+    Every other one is ``repeated``: such a call has a step but no result, such a result no step.
     Rows without a conversation or identifier cannot be linked: such a call is
     ``unidentified``, such a result ``stray``.
     """
     known = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    first = lambda df, *columns: (
-        df.where(known).groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", *columns)).alias("first")).select("conv_id", "call_id", "first.*")
-    )
-    linked = materialize(first(calls, "name", "arguments", "parent_id"), "tool-calls")
-    answers = materialize(first(results, "result").withColumnRenamed("turn", "answered"), "tool-results")
+    linked, more_calls = _earliest(calls.where(known), ["turn", "name", "arguments", "parent_id"], "tool-calls")
+    answers, more_answers = _earliest(results.where(known), ["turn", "result"], "tool-results")
+    answers = answers.withColumnRenamed("turn", "answered")
+    found_steps = materialize(steps(linked), "call-steps")
     key = ["conv_id", "call_id"]
-    joined = linked.join(answers, key, "left").join(steps(linked), key)
+    joined = linked.join(answers, key, "left").join(found_steps, key)
     status = F.when(F.col("step").isNull(), "circular").when(F.col("answered").isNull(), "unanswered").otherwise("ok")
     columns = ["conv_id", "step", "turn", "status", "call_id", "name", "arguments", "parent_id", "result"]
     no = lambda kind: F.lit(None).cast(kind)
     nameless = calls.where(~known).select(
         "conv_id", no("long").alias("step"), "turn", F.lit("unidentified").alias("status"), "call_id", "name", "arguments", "parent_id", no("string").alias("result")
     )
-    lined = joined.withColumn("status", status).select(columns).union(nameless).mapInArrow(
+    parents = found_steps.select("conv_id", F.col("call_id").alias("parent_id"), F.col("step").alias("before"), F.lit(True).alias("has_parent"))
+    repeated = more_calls.join(parents, ["conv_id", "parent_id"], "left").select(
+        "conv_id", F.when(F.col("has_parent"), F.col("before") + 1).otherwise(0).alias("step"), "turn", F.lit("repeated").alias("status"),
+        "call_id", "name", "arguments", "parent_id", no("string").alias("result"),
+    )
+    lined = joined.withColumn("status", status).select(columns).union(repeated).union(nameless).mapInArrow(
         _lines(schemas), "conv_id long, step long, turn long, status string, call_id string, errors array<string>, line string"
     )
     lined = lined.withColumn("status", F.expr("if(status = 'ok' and size(errors) > 0, 'invalid', status)"))
-    stray = answers.join(linked, key, "left_anti").select("conv_id", "call_id", F.col("answered").alias("turn"), "result")
-    stray = stray.union(results.where(~known).select("conv_id", "call_id", "turn", "result"))
+    others = [
+        (answers.withColumnRenamed("answered", "turn").join(linked, key, "left_anti"), "stray"),
+        (more_answers.join(linked, key, "left_anti"), "stray"),
+        (more_answers.join(linked, key, "left_semi"), "repeated"),
+        (results.where(~known), "stray"),
+    ]
     line = F.to_json(F.struct(F.col("call_id").alias("id"), "result"))
-    return lined.union(
-        stray.select("conv_id", no("long"), "turn", F.lit("stray"), "call_id", F.array().cast("array<string>"), line)
-    )
+    for rows, kind in others:
+        lined = lined.union(rows.select("conv_id", no("long"), "turn", F.lit(kind), "call_id", F.array().cast("array<string>"), line))
+    return lined

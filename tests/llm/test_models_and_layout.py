@@ -130,7 +130,8 @@ def test_tool_calls_are_linked_in_order(spark):
     calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, parent_id string")
     results = spark.createDataFrame(results, "conv_id long, turn long, call_id string, result string")
     found = {(r.conv_id, r.call_id, r.status): r for r in link_tool_calls(calls, results, schemas).collect()}
-    status = {key[:2]: key[2] for key in found if key[1]}
+    status = {key[:2]: key[2] for key in found if key[1] and key[2] != "repeated"}
+    assert [key for key in found if key[2] == "repeated"] == [(2, "text", "repeated")]
     assert all(found[1, f"c{i}", "ok"].step == i for i in range(40))
     assert found[1, "c3", "ok"].line == '{"after":"c2","arguments":{"n":3},"id":"c3","name":"add","result":"done"}'
     assert [status[2, c] for c in ("x", "y", "bad", "text", "nan", "tool", "open")] == ["circular"] * 2 + ["invalid"] * 4 + ["unanswered"]
@@ -138,3 +139,21 @@ def test_tool_calls_are_linked_in_order(spark):
     assert json.loads(found[3, "lost", "stray"].line) == {"id": "lost", "result": "é"}
     assert {(2, None, "unidentified"), (2, None, "stray")} <= set(found)
     assert link_tool_calls(calls.limit(0), results.limit(0), schemas).count() == 0
+
+
+def test_repeated_tool_calls_and_results_keep_their_rows(spark):
+    # Calls and results made up for the test; two calls are equal in everything.
+    calls = [(1, 0, "a", "add", "1", None), (1, 2, "b", "add", "2", "a"), (1, 4, "b", "add", "3", "b"), (1, 4, "b", "add", "3", "b"), (1, 6, "a", "add", "4", "gone")]
+    results = [(1, 1, "a", "one"), (1, 3, "a", "two"), (1, 3, "a", "two"), (1, 5, "lost", "x"), (1, 7, "lost", "y")]
+    calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, parent_id string")
+    results = spark.createDataFrame(results, "conv_id long, turn long, call_id string, result string")
+    found = link_tool_calls(calls, results, {"add": {"type": "integer"}}).collect()
+    again = '{"after":"b","arguments":3,"id":"b","name":"add"}'
+    assert Counter((r.turn, r.step, r.status, r.line) for r in found) == Counter([
+        (0, 0, "ok", '{"arguments":1,"id":"a","name":"add","result":"one"}'),
+        (2, 1, "unanswered", '{"after":"a","arguments":2,"id":"b","name":"add"}'),
+        (4, 2, "repeated", again), (4, 2, "repeated", again),
+        (6, 0, "repeated", '{"after":"gone","arguments":4,"id":"a","name":"add"}'),
+        (3, None, "repeated", '{"id":"a","result":"two"}'), (3, None, "repeated", '{"id":"a","result":"two"}'),
+        (5, None, "stray", '{"id":"lost","result":"x"}'), (7, None, "stray", '{"id":"lost","result":"y"}'),
+    ])
