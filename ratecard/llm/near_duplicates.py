@@ -11,7 +11,7 @@ shingles reaches a threshold; groups are the connected components of the links.
 3. Signatures are cut into bands.  Documents that share a band are candidates.
    Instead of all pairs of a bucket at once, its members are compared with a few
    hubs in each round: the member with the most links so far, and a sample that
-   grows fourfold.  Members that are in one component by then need no comparison,
+   grows sixteenfold.  Members that are in one component by then need no comparison,
    so the original of many edited copies soon settles its bucket.  Rounds end when
    every two members of a bucket were compared or are in one component.
 4. Candidate pairs are confirmed on the full sets and grouped.
@@ -150,7 +150,7 @@ def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             n_links = links.select(F.explode(F.array("id", "hub")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
             members = members.join(components.join(n_links, "node").withColumnsRenamed({"node": "id", "component": "now"}), "id", "left")
             members = members.select("bucket", "id", "size", F.coalesce("now", "component").alias("component"), F.coalesce("n", "n_links").alias("n_links"))
-        sample = max(4, 4 * sample)
+        sample = max(16, 16 * sample)
 
 
 def near_duplicate_groups(
