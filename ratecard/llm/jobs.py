@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from ratecard.llm.bpe import Tokenizer, read_ranks
 from ratecard.llm.fingerprints import fingerprint_edits
+from ratecard.llm.importance import draw_alike
 from ratecard.llm.language_model import score_texts, train_language_model
 from ratecard.llm.line_dedup import drop_repeated_lines
+from ratecard.llm.manifest import fold_proof, merkle_proofs, proof_hash, row_hash
 from ratecard.llm.mixing import n_words, plan_mix, with_shards
 from ratecard.llm.near_duplicates import near_duplicate_groups
 from ratecard.llm.nearest import nearest_neighbours
 from ratecard.llm.quality import quality_scorer, train_quality_model
 from ratecard.llm.sharding import assign_shards
+from ratecard.llm.simhash import simhash_groups
 from ratecard.session import materialize
 
 GOOD_QUALITY = 0.7
@@ -101,3 +104,29 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector among all others."""
     vectors = read(spark, folder, "embeddings")
     return nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in four bits or fewer."""
+    return simhash_groups(read(spark, folder, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth of the documents whose wording is most like that of the benchmark."""
+    return draw_alike(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def verify_documents(docs: DataFrame, copied_text: str) -> DataFrame:
+    """Prove every document against the manifest of all, with the text that a copy has of it.
+
+    ``copied_text`` names the column with that text.  ``verified`` tells whether the
+    copy's row leads to the manifest's root; ``folded_root`` is where it leads.
+    """
+    leaf = lambda text: row_hash(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+    leaves = docs.select(
+        F.col("source").alias("tree"), F.col("doc_id").alias("key"), leaf("text").alias("leaf"), F.struct("doc_id", leaf(copied_text).alias("found")).alias("row")
+    )
+    proven = merkle_proofs(materialize(leaves, "document-leaves")).withColumn("folded_root", fold_proof(F.col("row.found"), F.col("proof")))
+    return proven.select(
+        "row.doc_id", "leaf", "subroot", "root", proof_hash(F.col("proof")).alias("proof_sha256"), "folded_root", F.expr("folded_root = root").alias("verified")
+    )
