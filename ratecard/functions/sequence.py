@@ -2,9 +2,11 @@
 
 A global ``row_number() OVER (ORDER BY ...)`` sends every row to one task.  Here
 rows are first counted per bucket, where a bucket is a leading part of the sort
-order (a day, or the first digits of a prefix).  The bucket counts form a small
-table whose running sums give each bucket's offset; rows are then numbered
-inside their own bucket.  The result equals the global row number.
+order (a day, or the first digits of a prefix).  Running sums of the bucket counts
+give each bucket's offset; rows are then numbered inside their own bucket.  Buckets
+may be nested (month, day, deck): each level is summed within the bucket around it,
+so that no window sees the buckets of all rows.  The result equals the global row
+number.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ def ordered_rank(
 
     ``bucket_cols`` must be non-decreasing along the sort order (for example the
     date of a leading timestamp, or ``substring(prefix, 1, 4)`` when sorting by
-    prefix).  ``sums`` maps new column names to numeric expressions whose
+    prefix), the coarsest first; one window sums up the buckets of each level that
+    lie in the same bucket of the level above.  ``sums`` maps new column names to numeric expressions whose
     running totals (inclusive) are also returned.
     """
     sums = sums or {}
@@ -40,23 +43,13 @@ def ordered_rank(
         *[expr.alias(f"__val_{name}") for name, expr in sums.items()],
     )
     keys = list(partition_cols) + bucket_names
-    counts = staged.groupBy(*keys).agg(
+    totals = ["__n", *[f"__tot_{name}" for name in sums]]
+    offsets = staged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
         *[F.sum(f"__val_{name}").alias(f"__tot_{name}") for name in sums],
     )
-    over_buckets = (
-        Window.partitionBy(*partition_cols)
-        .orderBy(*bucket_names)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = counts.select(
-        *keys,
-        F.coalesce(F.sum("__n").over(over_buckets), F.lit(0)).alias("__offset"),
-        *[
-            F.coalesce(F.sum(f"__tot_{name}").over(over_buckets), F.lit(0)).alias(f"__off_{name}")
-            for name in sums
-        ],
-    )
+    befores = ["__offset", *[f"__off_{name}" for name in sums]]
+    offsets = _totals_before(offsets, list(partition_cols), bucket_names, dict(zip(totals, befores))).drop(*totals)
     within = Window.partitionBy(*keys).orderBy(*order_cols)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = staged.join(offsets, on=keys, how="inner")
@@ -67,6 +60,22 @@ def ordered_rank(
     return ranked.drop(*drop)
 
 
+def _totals_before(counts: DataFrame, partition_cols: list[str], buckets: list[str], outputs: dict[str, str]) -> DataFrame:
+    """Add the sum of each column of ``outputs`` over the buckets before a row's own.
+
+    ``counts`` has one row for each partition and innermost bucket.
+    """
+    *outer, last = buckets
+    earlier = Window.partitionBy(*partition_cols, *outer).orderBy(last).rowsBetween(Window.unboundedPreceding, -1)
+    within = counts.select("*", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(out) for c, out in outputs.items()])
+    if not outer:
+        return within
+    around = counts.groupBy(*partition_cols, *outer).agg(*[F.sum(c).alias(c) for c in outputs])
+    around = _totals_before(around, partition_cols, outer, {c: f"{out}_around" for c, out in outputs.items()}).drop(*outputs)
+    joined = within.join(around, [*partition_cols, *outer])
+    return joined.withColumns({out: F.col(out) + F.col(f"{out}_around") for out in outputs.values()}).drop(*[f"{out}_around" for out in outputs.values()])
+
+
 def prefix_bucket(prefix: str | Column, digits: int = 4) -> Column:
     """Leading characters of a prefix, a bucket that preserves text order."""
     c = F.col(prefix) if isinstance(prefix, str) else prefix

@@ -318,7 +318,7 @@ def replay_destinations(destinations: DataFrame, decks: DataFrame, commands: Dat
     ids = ordered_rank(
         inserts,
         order_cols=["as_of", "deck_id", "prefix"],
-        bucket_cols=[F.col("as_of"), F.col("deck_id"), prefix_bucket("prefix")],
+        bucket_cols=[F.trunc("as_of", "month"), F.to_date("as_of"), F.col("as_of"), F.col("deck_id"), prefix_bucket("prefix")],
         output="__k",
     ).crossJoin(F.broadcast(max_id))
     ids = ids.select("prefix", (F.col("__max") + F.col("__k")).alias("new_id"))
