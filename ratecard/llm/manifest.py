@@ -13,11 +13,17 @@ lead from its leaf to the root, so a single row can be checked without the other
    and nothing has to travel back down the tree.
 3. Rows get the proof within their block, followed by the block's.
 
-Everything here is built-in Spark functions; only hashes travel, never texts.
+Only hashes travel, never texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256 as new_sha256
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +38,10 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def sha256_hex(text: str) -> str:
+    return new_sha256(text.encode()).hexdigest()
+
+
 def row_hash(*values: Column) -> Column:
     """The leaf of a row: each value as its length in bytes, a colon and the value; a null is a dash."""
     parts = [F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in (v.cast("string") for v in values)]
@@ -64,39 +74,57 @@ def _numbered(leaves: DataFrame) -> DataFrame:
     return ranges.join(starts, ["tree", "range"]).withColumn("place", F.col("id") - F.col("zero")).drop("id", "range", "zero")
 
 
-def _blocks(leaves: DataFrame, fanout: int, levels: int) -> DataFrame:
-    """(tree, block, n_blocks, root, rows): the rows of each block with their proofs up to the block's root."""
-    size = fanout**levels
-    item = F.struct("place", "leaf", "row")
-    blocks = _numbered(leaves).withColumn("block", F.floor(F.col("place") / size))
-    blocks = blocks.groupBy("tree", "block").agg(F.first("n").alias("n"), F.array_sort(F.collect_list(item)).alias("rows"))
+def _climb(fanout: int, levels: int):
+    """Work out the proofs within each block; its rows come one after another."""
+
+    def proofs(nodes: list[str], height: int) -> tuple[str, list[list[str]]]:
+        steps = []
+        for _ in range(height):
+            runs = [nodes[i : i + fanout] for i in range(0, len(nodes), fanout)]
+            steps.append(["".join((*run[:i], OWN, *run[i + 1 :])) for run in runs for i in range(len(run))])
+            nodes = [sha256_hex("".join(run)) for run in runs]
+        return nodes[0], [[step[i // fanout**up] for up, step in enumerate(steps)] for i in range(len(steps[0]))] if steps else [[]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches([b for b in (rest, batch) if b]).combine_chunks() if rest or batch else None
+            if not rows:
+                continue
+            leaves, trees = rows["leaf"].to_pylist(), rows["n"].to_pylist()
+            starts = np.flatnonzero(rows["place"].to_numpy() % fanout**levels == 0).tolist()
+            ends = starts[1:] + [len(leaves)] if batch is None else starts[1:]
+            roots, found = [], []
+            for start, end in zip(starts, ends):
+                # A tree of one block ends where one node is left; blocks of a larger tree all have the same height.
+                height = next((h for h in range(levels) if trees[start] <= fanout**h), levels)
+                root, proof = proofs(leaves[start:end], height)
+                roots += [root] + [None] * (end - start - 1)
+                found += proof
+            whole = rows.slice(0, len(found)).drop_columns(["n", "place"])
+            whole = whole.append_column("block_root", pa.array(roots, pa.string())).append_column("proof", pa.array(found, pa.list_(pa.string())))
+            yield from whole.to_batches()
+            rest = next(iter(rows.slice(len(found)).to_batches()), None)
+
+    return run
 
-    def runs(nodes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(nodes), F.lit(fanout)), lambda start: F.slice(nodes, start, fanout))
 
-    def parents(nodes: Column) -> Column:
-        return F.transform(runs(nodes), lambda run: sha256(F.array_join(run, "")))
-
-    def steps(nodes: Column) -> Column:
-        marked = lambda run: F.transform(run, lambda _, i: F.concat(F.array_join(F.slice(run, F.lit(1), i), ""), F.lit(OWN), F.array_join(F.slice(run, i + 2, fanout), "")))
-        return F.flatten(F.transform(runs(nodes), marked))
+def _blocks(leaves: DataFrame, fanout: int, levels: int) -> DataFrame:
+    """(tree, block, n_blocks, row, leaf, block_root, proof): every row with its proof up to its block's root.
 
-    # A tree of one block ends where one node is left; blocks of a larger tree all have the same height.
-    height = sum(F.when(F.col("n") > fanout**level, 1).otherwise(0) for level in range(levels))
-    start = F.array(F.col("rows.leaf"))
-    climbed = F.when(F.col("height") == 0, start).otherwise(
-        F.aggregate(F.sequence(F.lit(1), F.col("height")), start, lambda done, _: F.concat(done, F.array(parents(F.element_at(done, -1)))))
-    )
-    blocks = blocks.withColumn("height", height).withColumn("nodes", climbed)
-    blocks = blocks.withColumn("steps", F.transform(F.slice("nodes", F.lit(1), F.col("height")), steps))
-    proof = lambda i: F.transform(F.col("steps"), lambda level, up: F.get(level, F.floor(i / F.pow(F.lit(fanout), up)).cast("int")))
-    rows = F.transform("rows", lambda item, i: F.struct(item.leaf.alias("leaf"), item.row.alias("row"), proof(i).alias("proof")))
-    return blocks.select("tree", "block", F.ceil(F.col("n") / size).alias("n_blocks"), F.element_at(F.element_at("nodes", -1), 1).alias("root"), rows.alias("rows"))
+    Only the first row of a block names that root.
+    """
+    size = fanout**levels
+    rows = _numbered(leaves).select("tree", F.floor(F.col("place") / size).alias("block"), F.ceil(F.col("n") / size).alias("n_blocks"), "row", "leaf", "n", "place")
+    schema = rows.drop("n", "place").withColumns({"block_root": F.lit(""), "proof": F.array().cast(PROOF)}).schema
+    for field in schema:
+        field.nullable = True
+    return rows.repartition("tree", "block").sortWithinPartitions("tree", "place").mapInArrow(_climb(fanout, levels), schema)
 
 
 def _exchange(blocks: DataFrame, fanout: int) -> DataFrame:
     """(tree, block, root, proof): the root of each block's tree, and the proof from the block's own root to it."""
-    nodes = blocks.select("tree", "block", "n_blocks", "root", F.array().cast(PROOF).alias("proof"))
+    nodes = blocks.where("block_root is not null").select("tree", "block", "n_blocks", F.col("block_root").alias("root"), F.array().cast(PROOF).alias("proof"))
     most = nodes.agg(F.max("n_blocks")).first()[0] or 0
     width = 1
     while width < most:
@@ -136,8 +164,7 @@ def merkle_proofs(leaves: DataFrame, fanout: int = 3, levels: int = 7) -> DataFr
     upper = _exchange(blocks, fanout)
     subroots = upper.where("block = 0").select(F.lit("").alias("tree"), F.col("tree").alias("key"), F.col("root").alias("leaf"), F.col("tree").alias("row"))
     of_trees = materialize(_blocks(subroots, fanout, levels), "merkle-tree-blocks")
-    top = of_trees.select("tree", "block", F.explode("rows").alias("r")).join(_exchange(of_trees, fanout), ["tree", "block"])
-    top = top.select(F.col("r.row").alias("tree"), F.col("root").alias("top"), F.concat("r.proof", "proof").alias("top_proof"))
+    top = of_trees.withColumnRenamed("proof", "own").join(_exchange(of_trees, fanout), ["tree", "block"])
+    top = top.select(F.col("row").alias("tree"), F.col("root").alias("top"), F.concat("own", "proof").alias("top_proof"))
     upper = upper.join(top, "tree").select("tree", "block", F.col("root").alias("subroot"), F.col("top").alias("root"), F.concat("proof", "top_proof").alias("upper"))
-    rows = blocks.select("tree", "block", "rows").join(upper, ["tree", "block"]).select("subroot", "root", "upper", F.explode("rows").alias("r"))
-    return rows.select("r.row", "r.leaf", "subroot", "root", F.concat("r.proof", "upper").alias("proof"))
+    return blocks.join(upper, ["tree", "block"]).select("row", "leaf", "subroot", "root", F.concat("proof", "upper").alias("proof"))
