@@ -8,13 +8,14 @@ and taking the highest scores draws without replacement in proportion to them.
 
 Each batch of texts keeps its runs in an open-addressed table of NumPy arrays.
 Slots are found by keys made of the words' XXH64 and confirmed on the bytes, so
-a bucket is worked out once for each different run, and every occurrence then
-looks up its slot.
+each different run has one slot for its bucket and count, where every occurrence
+then looks up what it gains.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 from zlib import crc32
 
@@ -41,6 +42,29 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
+@lru_cache(maxsize=1)
+def _zeros() -> list[np.ndarray]:
+    """For 1, 2, 4, ... zero bytes: what they make of a CRC32 before them, by each byte of it."""
+    values = [v << 8 * byte for byte in range(4) for v in range(256)]
+    tables = [np.array([crc32(b"\0", v) ^ crc32(b"\0") for v in values], np.uint32).reshape(4, 256)]
+    while len(tables) < 32:
+        tables.append(_through(tables[-1], tables[-1]))
+    return tables
+
+
+def _through(table: np.ndarray, crc: np.ndarray) -> np.ndarray:
+    return table[0][crc & 255] ^ table[1][crc >> 8 & 255] ^ table[2][crc >> 16 & 255] ^ table[3][crc >> 24]
+
+
+def joined_crc(first: np.ndarray, second: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The CRC32 of two texts in a row, from that of each and the length of the second."""
+    crc = first.copy()
+    for bit in range(int(length.max(initial=0)).bit_length()):
+        at = np.flatnonzero(length >> bit & 1)
+        crc[at] = _through(_zeros()[bit], crc[at])
+    return crc ^ second
+
+
 class RunTable:
     """The different runs of up to three words in a batch.
 
@@ -55,17 +79,22 @@ class RunTable:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ends = np.cumsum(lengths + 1) - 1
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
-        keys, starts, stops, rows = [], [], [], []
-        key = np.zeros(len(found), np.uint64)
+        word_crcs = np.fromiter(map(crc32, found), np.uint32, len(found))
+        spaced_crcs = joined_crc(np.full(len(found), crc32(b" "), np.uint32), word_crcs, lengths)
+        keys, crcs, starts, stops, rows = [], [], [], [], []
+        key, crc = np.zeros(len(found), np.uint64), word_crcs.copy()
         for n in range(1, LONGEST + 1):
             at = np.flatnonzero(own & (left >= n))
             key[at] = mix(key[at] * MULTIPLIER + hashes[at + n - 1])
+            if n > 1:
+                crc[at] = joined_crc(crc[at], spaced_crcs[at + n - 1], lengths[at + n - 1] + 1)
             keys.append(key[at])
+            crcs.append(crc[at])
             starts.append(ends[at] - lengths[at])
             stops.append(ends[at + n - 1])
             rows.append(row[at])
         self.keys, self.starts, self.stops, self.owner = map(np.concatenate, (keys, starts, stops, rows))
-        self._fill()
+        self._fill(np.concatenate(crcs))
 
     def _same(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether two occurrences are the same run, byte by byte."""
@@ -82,7 +111,7 @@ class RunTable:
             check = check[equal & (length[check] > done)]
         return same
 
-    def _fill(self) -> None:
+    def _fill(self, crcs: np.ndarray) -> None:
         size = 1 << (2 * len(self.keys)).bit_length()
         holder = np.full(size, -1, np.int64)
         self.slot = (self.keys & np.uint64(size - 1)).astype(np.int64)
@@ -94,10 +123,8 @@ class RunTable:
             waiting = waiting[~self._same(waiting, holder[at])]
             self.slot[waiting] = (self.slot[waiting] + 1) & (size - 1)
         used = np.flatnonzero(holder >= 0)
-        first = holder[used]
-        runs = map(slice, self.starts[first].tolist(), self.stops[first].tolist())
-        self.bucket = np.zeros(size, np.int64)
-        self.bucket[used] = [crc32(self.text[run]) % BUCKETS for run in runs]
+        self.bucket = np.zeros(size, np.int32)
+        self.bucket[used] = crcs[holder[used]] % BUCKETS
         self.count = np.bincount(self.slot, minlength=size)
 
     def bucket_counts(self) -> np.ndarray:
