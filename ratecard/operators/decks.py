@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratecard.functions.keys import is_blank, is_command, name_key, prefix_key
 from ratecard.functions.prices import parse_price
+from ratecard.functions.times import dated, existed
 
 RATES, DESTINATIONS = "rates", "destinations"
 THIRD_FIELD = {RATES: "price", DESTINATIONS: "group_name"}
@@ -138,14 +139,16 @@ def rate_deck_checks(
     Columns: ``deck_id, i_vendor, short_lines, bad_prices, valid`` plus the deck's
     ``full_load`` and ``received_at``.  A deck is invalid when its vendor names
     no carrier, when a command lacks a prefix or price, or when a winning
-    command for a known prefix carries a price that is not a price.
+    command for a known prefix carries a price that is not a price.  In a plan
+    with dates (see ``times.dated``), a prefix is known to the decks after its own.
     """
     counts = short_commands(rate_lines, "price")
-    known = destinations.select(prefix_key("prefix").alias("prefix")).distinct()
+    known = dated(destinations).select(prefix_key("prefix").alias("known"), "born")
     bad = (
         parsed_rate_winners(rate_lines)
         .where(~F.col("valid"))
-        .join(known, on="prefix", how="left_semi")
+        .join(deck_files.select("deck_id", "received_at"), "deck_id")
+        .join(known, (F.col("prefix") == F.col("known")) & existed("received_at"), "left_semi")
         .groupBy("deck_id")
         .agg(F.count(F.lit(1)).alias("bad_prices"))
     )

@@ -16,9 +16,13 @@ that carrier's rows):
   without listing the rows each full deck omits.
 * ``last_updated`` is the time of the last change, or the stored stamp.
 
-Numbering-plan decks (key ``prefix``): a resolved winning command moves the
-prefix to its group, or inserts it.  New ids continue above the stored maximum
-in (deck order, prefix) order.
+Numbering-plan decks (key ``prefix``, trailing spaces ignored): a resolved winning
+command moves the prefix to its group, or inserts it.  New ids continue above the
+stored maximum in (deck order, prefix) order.
+
+Decks of both kinds together: the numbering plan does not depend on rate decks, so
+it is replayed first and tells when each prefix was added.  A quote counts if its
+prefix was there when its deck arrived.
 
 The anchor windows are partitioned by key, so no task sees more than one key's
 history, and carriers without decks pass through without a shuffle.
@@ -33,6 +37,7 @@ from pyspark.sql import functions as F
 
 from ratecard.functions.keys import prefix_key
 from ratecard.functions.sequence import ordered_rank, prefix_bucket
+from ratecard.functions.times import dated, existed
 from ratecard.schema import PRICE
 from ratecard.session import materialize
 
@@ -90,7 +95,9 @@ def replay_rates(vendor_rates: DataFrame, destinations: DataFrame, decks: DataFr
 
     ``decks``: the decks to apply (``deck_id, i_vendor, full_load, as_of``), all
     valid.  ``quotes``: winning commands ``deck_id, prefix, price`` (decimal)
-    of at least those decks; prefixes not in ``destinations`` are skipped.
+    of at least those decks; prefixes not in ``destinations`` are skipped, and in a
+    plan with dates also those added after the deck.  A stored cost whose destination
+    was missing at the start is only changed by quotes.
     """
     ranked = materialize(rank_rate_decks(decks))
     carriers = ranked.groupBy("i_vendor").agg(
@@ -105,9 +112,9 @@ def replay_rates(vendor_rates: DataFrame, destinations: DataFrame, decks: DataFr
     deck_info = ranked.select(
         "deck_id", "i_vendor", "r", "full_upto", "full_before", "as_of", "next_full_deck", "next_full_as_of"
     )
-    dest = destinations.select(prefix_key("prefix").alias("prefix"), "i_destination")
+    dest = dated(destinations).select(prefix_key("prefix").alias("prefix"), "i_destination", "born")
 
-    q = quotes.select("deck_id", "prefix", "price").join(deck_info, "deck_id").join(dest, "prefix")
+    q = quotes.select("deck_id", "prefix", "price").join(deck_info, "deck_id").join(dest, "prefix").where(existed("as_of"))
     quote_anchors = q.select(
         "i_vendor",
         "i_destination",
@@ -128,7 +135,7 @@ def replay_rates(vendor_rates: DataFrame, destinations: DataFrame, decks: DataFr
     affected = carriers.select("i_vendor")
     stored_aff = vendor_rates.join(affected, "i_vendor", "left_semi")
     untouched = vendor_rates.join(affected, "i_vendor", "left_anti")
-    existing = destinations.select("i_destination", F.lit(True).alias("__exists")).dropDuplicates(["i_destination"])
+    existing = dest.where("born is null").select("i_destination", F.lit(True).alias("__exists")).dropDuplicates(["i_destination"])
     stored_anchors = (
         stored_aff.join(existing, "i_destination", "left")
         .join(carriers_b.select("i_vendor", "first_full_deck", "first_full_as_of"), "i_vendor")
@@ -258,10 +265,12 @@ class DestinationReplay:
     """Results of a numbering-plan replay.
 
     ``final``: the whole ``destinations`` table afterwards.  ``moves``: one row
-    per applied winning command, with ``change`` (insert or regroup).
+    per applied winning command, with ``change`` (insert or regroup).  ``dated``:
+    the final table with the deck that added each prefix.
     """
 
     final: DataFrame
+    dated: DataFrame
     moves: DataFrame
     stored: DataFrame
 
@@ -270,7 +279,7 @@ def replay_destinations(destinations: DataFrame, decks: DataFrame, commands: Dat
     """Apply numbering-plan ``decks`` (``deck_id, as_of``) in (as_of, deck_id) order.
 
     ``commands``: winning commands ``deck_id, prefix, i_group`` whose group
-    resolved, of at least those decks.
+    resolved, of at least those decks.  A stored prefix keeps its text.
     """
     d = decks.select("deck_id", "as_of")
     q = commands.select("deck_id", "prefix", "i_group").join(d, "deck_id")
@@ -293,7 +302,8 @@ def replay_destinations(destinations: DataFrame, decks: DataFrame, commands: Dat
         F.lit(None).cast("bigint").alias("deck_id"),
     )
     anchors = stored_anchors.unionByName(quote_anchors)
-    key = Window.partitionBy("prefix").orderBy(F.col("as_of").asc_nulls_first(), F.col("deck_id").asc_nulls_first())
+    anchors = anchors.withColumn("key", prefix_key("prefix"))
+    key = Window.partitionBy("key").orderBy(F.col("as_of").asc_nulls_first(), F.col("deck_id").asc_nulls_first())
     upto_here = key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     a = anchors.select(
@@ -302,7 +312,9 @@ def replay_destinations(destinations: DataFrame, decks: DataFrame, commands: Dat
         F.lag("stored").over(key).isNotNull().alias("has_prev"),
         F.lead("stored").over(key).isNull().alias("is_last"),
         F.first("i_destination", ignorenulls=True).over(whole).alias("stored_id"),
-    )
+        F.first("prefix").over(whole).alias("first_prefix"),
+        F.first(F.struct("as_of", "deck_id")).over(whole).alias("first_deck"),
+    ).withColumn("prefix", F.col("first_prefix"))
     a = a.withColumn(
         "change", ~F.col("stored") & (~F.col("has_prev") | (F.col("prev_group") != F.col("i_group")))
     )
@@ -328,11 +340,12 @@ def replay_destinations(destinations: DataFrame, decks: DataFrame, commands: Dat
         "prefix",
         "i_group",
         F.col("lu_after").alias("last_updated"),
+        F.when(F.col("stored_id").isNull(), F.col("first_deck")).alias("born"),
     )
     moves = a.where(~F.col("stored")).select(
         "deck_id", "prefix", "as_of", "i_group", "prev_group", "change", "insert"
     )
-    return DestinationReplay(final=final, moves=moves, stored=destinations)
+    return DestinationReplay(final=final.drop("born"), dated=final, moves=moves, stored=destinations)
 
 
 def destination_changes_per_deck(replay: DestinationReplay) -> DataFrame:

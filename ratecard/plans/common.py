@@ -17,8 +17,10 @@ from ratecard.operators.decks import (
     rate_deck_checks,
     resolve_groups,
 )
+from ratecard.schema import ALL_TABLES
 from ratecard.session import materialize
-from ratecard.sources.tables import Tables
+from ratecard.sources.store import write_new_table
+from ratecard.sources.tables import Tables, name_previous_version, table_path
 
 # Default moment for as-of reports and the staleness cutoff: the middle of the
 # tariff history.
@@ -33,6 +35,21 @@ def load(spark: SparkSession, folder: str) -> Tables:
     return Tables.load(spark, folder)
 
 
+def new_version(spark: SparkSession, folder: str, target: str, changed: dict[str, DataFrame], used_up: tuple[str, ...] = ()) -> Tables:
+    """Write changed tables to ``target``, which jobs can then use in place of ``folder``, and load it.
+
+    The tables of ``used_up`` start empty there: what waited in them has been
+    applied, and new files or requests are appended.  The note that names ``folder``
+    is written last, so a version that was cut short cannot be used.
+    """
+    for name, table in changed.items():
+        write_new_table(table, table_path(target, name))
+    for name in used_up:
+        write_new_table(spark.createDataFrame([], ALL_TABLES[name]).coalesce(1), table_path(target, name))
+    name_previous_version(spark, target, folder)
+    return load(spark, target)
+
+
 def only_decks(t: Tables, *deck_ids: int) -> Tables:
     """The same tables with the files and lines of some decks alone, so that no other deck is checked."""
     mine = F.col("deck_id").isin(*deck_ids)

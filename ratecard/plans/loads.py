@@ -21,8 +21,8 @@ from ratecard.operators.decks import DESTINATIONS, RATES, match_carrier
 from ratecard.plans import common
 from ratecard.session import materialize, new_folder
 from ratecard.sources import deck_csv
-from ratecard.sources.store import read_written, write_new_table
-from ratecard.sources.tables import Tables, name_previous_version, table_path
+from ratecard.sources.store import write_new_table
+from ratecard.sources.tables import Tables
 
 
 def _one_deck(spark: SparkSession, row) -> DataFrame:
@@ -105,10 +105,8 @@ def close_vendor_rates(spark: SparkSession, folder: str, deck_id: int | None = N
 
 
 def _new_version(spark: SparkSession, folder: str, target: str, name: str, table: DataFrame) -> DataFrame:
-    """Write a changed table to ``target``, which jobs can then use in place of ``folder``."""
-    write_new_table(table, table_path(target, name))
-    name_previous_version(spark, target, folder)
-    return read_written(spark, table_path(target, name), name)
+    """Write one changed table as a new version and read it back."""
+    return getattr(common.new_version(spark, folder, target, {name: table}), name)
 
 
 def _load_rates(spark: SparkSession, folder: str, t: Tables, deck_id: int, full: bool, target: str | None) -> DataFrame:
@@ -171,7 +169,7 @@ def load_rates_full(spark: SparkSession, folder: str, deck_id: int | None = None
     return _load_rates(spark, folder, t, common.default_rate_deck(t, True) if deck_id is None else deck_id, True, target)
 
 
-def _rate_replay(t: Tables, until=None, carriers: DataFrame | None = None) -> rp.RateReplay:
+def rate_replay(t: Tables, until=None, carriers: DataFrame | None = None) -> rp.RateReplay:
     decks = common.valid_rate_decks(t, until)
     stored = t.vendor_rates
     if carriers is not None:
@@ -192,24 +190,24 @@ def replay_rate_decks(spark: SparkSession, folder: str, target: str | None = Non
         t = t.replace(deck_files=t.deck_files.join(spark.read.parquet(log).select("deck_id"), "deck_id", "left_anti"))
     target = (target or new_folder(spark, "rate-replay")).rstrip("/")
     write_new_table(common.rate_checks(t).where(~F.col("valid")).select("deck_id", "i_vendor", "short_lines", "bad_prices"), f"{target}/skipped")
-    return _new_version(spark, folder, target, "vendor_rates", _rate_replay(t).final)
+    return _new_version(spark, folder, target, "vendor_rates", rate_replay(t).final)
 
 
 def rates_as_of(spark: SparkSession, folder: str, moment=None) -> DataFrame:
     """Carrier costs as they stood at ``moment`` (default: the middle of the history)."""
     t = common.load(spark, folder)
-    return _rate_replay(t, until=moment or common.DEFAULT_MOMENT).final
+    return rate_replay(t, until=moment or common.DEFAULT_MOMENT).final
 
 
 def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     t = common.load(spark, folder)
-    return rp.price_change_history(_rate_replay(t))
+    return rp.price_change_history(rate_replay(t))
 
 
 def carrier_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier and month of arrival, how the replayed rate decks moved its known prices."""
     t = common.load(spark, folder)
-    return rp.carrier_price_index(_rate_replay(t))
+    return rp.carrier_price_index(rate_replay(t))
 
 
 def full_deck_omissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +258,7 @@ def _load_destinations(spark: SparkSession, folder: str, t: Tables, deck_id: int
     return loaded
 
 
-def _destination_replay(t: Tables) -> rp.DestinationReplay:
+def destination_replay(t: Tables) -> rp.DestinationReplay:
     return rp.replay_destinations(t.destinations, common.valid_destination_decks(t), common.destination_commands(t))
 
 
@@ -269,12 +267,12 @@ def replay_destination_decks(spark: SparkSession, folder: str, target: str | Non
     t = common.load(spark, folder)
     target = (target or new_folder(spark, "destination-replay")).rstrip("/")
     write_new_table(common.destination_checks(t).where(~F.col("valid")).select("deck_id", "short_lines"), f"{target}/skipped")
-    return _new_version(spark, folder, target, "destinations", _destination_replay(t).final)
+    return _new_version(spark, folder, target, "destinations", destination_replay(t).final)
 
 
 def regroup_history(spark: SparkSession, folder: str) -> DataFrame:
     t = common.load(spark, folder)
-    return rp.regroup_history(_destination_replay(t))
+    return rp.regroup_history(destination_replay(t))
 
 
 def deck_load_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -284,8 +282,8 @@ def deck_load_log(spark: SparkSession, folder: str, target: str | None = None) -
     the record that a later replay goes on from.
     """
     t = common.load(spark, folder)
-    rate_changed = rp.rate_changes_per_deck(_rate_replay(t))
-    dest_changed = rp.destination_changes_per_deck(_destination_replay(t))
+    rate_changed = rp.rate_changes_per_deck(rate_replay(t))
+    dest_changed = rp.destination_changes_per_deck(destination_replay(t))
     validity = common.rate_checks(t).select("deck_id", "valid").unionByName(
         common.destination_checks(t).select("deck_id", "valid")
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecard.operators import lookups, pricing
+from ratecard.operators import coverage, lookups, pricing
+from ratecard.operators.calls import rate_calls as price_calls
 from ratecard.operators.replay import replay_rates
 from ratecard.plans import common
-from ratecard.session import new_folder
+from ratecard.plans.loads import rate_replay
+from ratecard.session import materialize, new_folder
 from ratecard.sources import sheet_csv
 from ratecard.sources.tables import Tables
 
@@ -109,6 +111,26 @@ def export_rate_sheets(spark: SparkSession, folder: str, target: str | None = No
     return out
 
 
+def sheet_rate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and prefix, how the replayed rate decks changed the selling rate."""
+    t = common.load(spark, folder)
+    pricing.check_rule_values(t.product_defs)
+    rules = pricing.priced_rules(t.product_defs, t.products, t.dest_groups)
+    return pricing.sheet_rate_history(rate_replay(t, carriers=rules.select("i_vendor").distinct()), rules, t.destinations)
+
+
+def rate_calls(spark: SparkSession, folder: str, calls: DataFrame, product: str | None = None) -> DataFrame:
+    """The selling rate of each call: the sheet row with the longest prefix of its ``number``."""
+    sheet = rate_sheet(spark, folder, product)
+    return price_calls(calls, materialize(sheet, "rate-sheet"))
+
+
+def cheaper_rule_carriers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each pricing rule, the cheapest carrier that supplies all the prefixes it prices."""
+    t = common.load(spark, folder)
+    return coverage.cheaper_rule_carriers(t.product_defs, t.destinations, t.vendor_rates)
+
+
 def _carriers_of(t: Tables, pid: int) -> DataFrame:
     return t.product_defs.where(F.col("i_product") == F.lit(pid)).select("i_vendor").distinct()
 
