@@ -13,7 +13,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ratecard.plans import catalog, decks, files, loads, reports, sheets
+from ratecard.plans import catalog, cycle, decks, files, loads, reports, sheets
+from ratecard.sources.store import create_store
 from ratecard.streaming import decks as streams
 
 JOBS = {
@@ -23,9 +24,11 @@ JOBS = {
     "assign_destination_ids": loads.assign_destination_ids,
     "below_cost_rates": sheets.below_cost_rates,
     "carrier_deck_activity": reports.carrier_deck_activity,
+    "cheaper_rule_carriers": sheets.cheaper_rule_carriers,
     "charge_type_usage": catalog.charge_type_usage,
     "close_vendor_rates": loads.close_vendor_rates,
     "constraint_violations": catalog.constraint_violations,
+    "create_store": create_store,
     "current_vendor_rates": loads.current_vendor_rates,
     "deck_arrival_lateness": reports.deck_arrival_lateness,
     "deck_command_counts": decks.deck_command_counts,
@@ -58,6 +61,7 @@ JOBS = {
     "carrier_price_index": loads.carrier_price_index,
     "product_coverage": sheets.product_coverage,
     "product_rules": sheets.product_rules,
+    "rate_call_file": sheets.rate_call_file,
     "rate_change_labels": loads.rate_change_labels,
     "rate_load_summary": loads.rate_load_summary,
     "rate_sheet": sheets.rate_sheet,
@@ -72,13 +76,16 @@ JOBS = {
     "registration_rejects": catalog.registration_rejects,
     "replay_destination_decks": loads.replay_destination_decks,
     "replay_rate_decks": loads.replay_rate_decks,
+    "replay_tariff_store": cycle.replay_tariff_store,
     "resolve_groups": decks.resolve_groups,
     "resolve_prefixes": decks.resolve_prefixes,
     "resolve_rules": catalog.resolve_rules,
+    "run_tariff_cycle": cycle.run_tariff_cycle,
     "rule_rejects": catalog.rule_rejects,
     "rule_slots": sheets.rule_slots,
     "rule_value_check": catalog.rule_value_check,
     "sheet_changes_after_rate_load": sheets.sheet_changes_after_rate_load,
+    "sheet_rate_history": sheets.sheet_rate_history,
     "sheet_margins": sheets.sheet_margins,
     "stale_open_rates": reports.stale_open_rates,
     "suggest_group_names": decks.suggest_group_names,

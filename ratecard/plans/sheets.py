@@ -97,6 +97,7 @@ def export_rate_sheets(spark: SparkSession, folder: str, target: str | None = No
     """
     t = common.load(spark, folder)
     catalogue = pricing.rate_sheets_catalogue(t.products, t.product_defs, t.destinations, t.dest_groups, t.vendor_rates)
+    catalogue = materialize(catalogue, "all-sheets")  # priced once, though ranges are sampled first
     target = (target or new_folder(spark, "rate-sheets")).rstrip("/")
     sheet_csv.write_rate_sheets_by_product(catalogue, target)
     written = spark.read.schema(sheet_csv.SHEET_TEXT_SCHEMA + ", i_product bigint").options(**sheet_csv.CSV_OPTIONS).csv(target)
@@ -104,10 +105,9 @@ def export_rate_sheets(spark: SparkSession, folder: str, target: str | None = No
     out = t.products.select("i_product", F.col("name").alias("product")).join(counts, "i_product", "left").select(
         "i_product", "product", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
-    empty = [r["i_product"] for r in out.where("rows = 0").select("i_product").collect()]
-    blank = spark.createDataFrame([], sheet_csv.SHEET_TEXT_SCHEMA)
-    for pid in empty:
-        blank.write.mode("overwrite").options(**sheet_csv.CSV_OPTIONS).csv(f"{target}/i_product={pid}")
+    # All empty folders in one job: each gets a file with a blank line, which reads as no rows.
+    empty = materialize(out.where("rows = 0").select("i_product", F.lit("").alias("nothing")), "empty-sheets")
+    empty.write.mode("append").partitionBy("i_product").text(target)
     return out
 
 
@@ -125,6 +125,11 @@ def rate_calls(spark: SparkSession, folder: str, calls: DataFrame, product: str
     return price_calls(calls, materialize(sheet, "rate-sheet"))
 
 
+def rate_call_file(spark: SparkSession, folder: str, path: str, product: str | None = None) -> DataFrame:
+    """The selling rate of each dialled number in a text file with one number per line."""
+    return rate_calls(spark, folder, spark.read.text(path).select(F.col("value").alias("number")), product)
+
+
 def cheaper_rule_carriers(spark: SparkSession, folder: str) -> DataFrame:
     """For each pricing rule, the cheapest carrier that supplies all the prefixes it prices."""
     t = common.load(spark, folder)

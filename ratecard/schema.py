@@ -90,6 +90,17 @@ RULE_SPECS = _schema(
     ("submitted_at", TimestampNTZType()),
 )
 
+# The priced prefixes of all products.
+RATE_SHEETS = _schema(
+    ("i_product", LongType()),
+    ("product", StringType()),
+    ("prefix", StringType()),
+    ("group_name", StringType()),
+    ("cost", PRICE),
+    ("rate", RATE),
+    ("last_updated", TimestampNTZType()),
+)
+
 # The seven stored tariff tables, in the order the store declares them.
 STORED_TABLES = {
     "dest_groups": DEST_GROUPS,

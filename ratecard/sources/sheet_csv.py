@@ -53,8 +53,13 @@ def write_rate_sheet_csv(sheet: DataFrame, path: str) -> None:
 
 
 def write_rate_sheets_by_product(catalogue: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with one ``i_product=<id>`` sub-folder per product, in one job."""
-    sheet_as_text(catalogue, extra=("i_product",)).write.mode("overwrite").partitionBy("i_product").options(
+    """Overwrite ``path`` with one ``i_product=<id>`` sub-folder per product, in one job.
+
+    Rows are dealt out in ranges of product and prefix, so a task writes the sheets
+    of a few products or a part of a large one, and a sheet has few files.
+    """
+    ranged = catalogue.repartitionByRange("i_product", "prefix")
+    sheet_as_text(ranged, extra=("i_product",)).write.mode("overwrite").partitionBy("i_product").options(
         **CSV_OPTIONS
     ).csv(path)
 

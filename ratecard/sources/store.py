@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecard.schema import ALL_TABLES, VENDOR_RATES
+from ratecard.schema import ALL_TABLES, CHARGE_TYPE_SEED, VENDOR_RATES
+from ratecard.sources.tables import table_path
 
 
 def write_new_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
@@ -42,3 +43,14 @@ def read_vendor_rates(spark: SparkSession, path: str) -> DataFrame:
 
 def read_written(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(ALL_TABLES[name]).parquet(path).select(*ALL_TABLES[name].fieldNames())
+
+
+def create_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all tables, empty but for the charge types, to a new folder; returns the charge types.
+
+    Groups, carriers, products and files are then appended to it.
+    """
+    for name, schema in ALL_TABLES.items():
+        rows = CHARGE_TYPE_SEED if name == "charge_types" else []
+        write_new_table(spark.createDataFrame(rows, schema).coalesce(1), table_path(folder, name))
+    return read_written(spark, table_path(folder, "charge_types"), "charge_types")
