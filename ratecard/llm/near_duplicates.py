@@ -9,12 +9,14 @@ shingles reaches a threshold; groups are the connected components of the links.
 2. Documents with equal sets form a class that its smallest id stands for, so
    any number of exact copies costs one set.
 3. Signatures are cut into bands.  Documents that share a band are candidates.
-   Instead of all pairs of a bucket at once, its members are compared with a few
-   hubs in each round: the member with the most links so far, and a sample that
-   grows sixteenfold.  Members that are in one component by then need no comparison,
-   so the original of many edited copies soon settles its bucket.  Rounds end when
-   every two members of a bucket were compared or are in one component.
-4. Candidate pairs are confirmed on the full sets and grouped.
+   Instead of all pairs of a bucket, its members are first compared with one hub,
+   the member that meets most others in all its buckets.  That is the original of
+   many edited copies, which end up in one component and need no more comparison.
+4. Members of buckets that still hold several components meet anew where they share
+   one of their rarest shingles, which texts that only have a passage in common do
+   not.  Rounds with more hubs follow, until every two that could be similar enough
+   were compared or are in one component.
+5. Candidate pairs are confirmed on the full sets and grouped.
 """
 
 from __future__ import annotations
@@ -98,21 +100,48 @@ def _sets(width: int):
     return run
 
 
-def _with_hubs(members: DataFrame, sample: int) -> DataFrame:
-    """The members of buckets with two components or more, and which of them are hubs: the best linked and about ``sample`` others."""
+def _with_hubs(members: DataFrame, sample: int, percent: int) -> DataFrame:
+    """The members of buckets with two components or more, and which of them are hubs: the best linked and about ``sample`` others.
+
+    Of two similar sets, the smaller has most of its shingles after the first common
+    one; only sets with that many left can be hubs, and a bucket without any is settled.
+    """
     draw = F.xxhash64("id")
+    able = (F.col("size") - F.col("before")) * (100 + percent) >= 2 * percent * F.col("size")
     buckets = members.groupBy("bucket").agg(
-        F.max_by("id", F.struct("n_links", draw)).alias("best"), F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.max_by("id", F.when(able, F.struct("n_links", draw))).alias("best"), F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    is_hub = (F.col("id") == F.col("best")) | (F.pmod(draw, F.lit(2**31)) / 2**31 * F.col("n") < sample)
-    return members.join(buckets.where("low < high").select("bucket", "best", "n"), "bucket").select(*members.columns, is_hub.alias("is_hub"))
+    is_hub = able & ((F.col("id") == F.col("best")) | (F.pmod(draw, F.lit(2**31)) / 2**31 * F.col("n") < sample))
+    return members.join(buckets.where("low < high and best is not null").select("bucket", "best", "n"), "bucket").select(*members.columns, is_hub.alias("is_hub"))
+
+
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Deal the members of unsettled buckets out anew, to one bucket for each of their rarest shingles.
+
+    Of a set of ``size`` shingles, a similar enough one lacks at most a few.  So if
+    both are sorted by how rare a shingle is, they share one of the first ``size`` less
+    the fewest common ones, plus one.  Shingles that no other member has find
+    nobody; a set with enough of those is similar to none and drops out here.
+    ``before`` counts the shingles of a set that are rarer than the bucket's.
+    """
+    open_buckets = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    left = members.join(open_buckets, "bucket", "left_semi").select("id", "size", "component", "n_links").distinct()
+    left = materialize(left, "unsettled")
+    shingles = sets.join(left, "id", "left_semi").select("id", F.explode("shingles").alias("bucket"))
+    shared = shingles.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = shingles.join(shared, "bucket").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "bucket"))).alias("rarest")).join(left, "id")
+    alone = F.col("size") - F.size("rarest")
+    first = F.greatest(F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - alone, F.lit(0)).cast("int")
+    dealt = ranked.select("id", "size", "component", "n_links", alone.alias("alone"), F.posexplode(F.slice("rarest.bucket", F.lit(1), first)).alias("i", "bucket"))
+    return dealt.select("bucket", "id", "size", (F.col("alone") + F.col("i")).alias("before"), "component", "n_links")
 
 
 def _candidates(members: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (id, hub) from two components that share a bucket; sets of too different sizes cannot be similar enough."""
-    hubs = members.where("is_hub").select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"), F.col("size").alias("hub_size"))
-    pairs = members.join(hubs, "bucket").where("component <> hub_component")
-    pairs = pairs.where(F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent)
+    """Distinct pairs (id, hub) from two components that share a bucket and have enough shingles left to be similar."""
+    hubs = members.where("is_hub").select("bucket", *[F.col(c).alias(f"hub{c}") for c in ("id", "component", "size", "before")]).withColumnRenamed("hubid", "hub")
+    pairs = members.join(hubs, "bucket").where("component <> hubcomponent")
+    most_common = F.least(F.col("size") - F.col("before"), F.col("hubsize") - F.col("hubbefore"))
+    pairs = pairs.where(most_common * (100 + percent) >= percent * (F.col("size") + F.col("hubsize")))
     return pairs.select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct()
 
 
@@ -130,11 +159,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all linked members; ``members`` has one row (bucket, id, size) for each place in a bucket."""
     components = members.sparkSession.createDataFrame([], "node long, component long")
-    members = members.select("*", F.col("id").alias("component"), F.lit(0).cast("long").alias("n_links"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    company = members.join(sizes, "bucket").groupBy("id").agg(F.sum("n").alias("n_links"))
+    members = members.join(company, "id").select("bucket", "id", "size", F.lit(0).cast("long").alias("before"), F.col("id").alias("component"), "n_links")
     compared = links = None
-    sample = 0
+    sample, by_bands = 0, True
     while True:
-        members = materialize(_with_hubs(members, sample), "bucket-members")
+        members = materialize(_with_hubs(members, sample, percent), "bucket-members")
         if members.isEmpty():
             return components
         pairs = _candidates(members, percent)
@@ -149,8 +180,11 @@ def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             components = connected_components(components.union(found))
             n_links = links.select(F.explode(F.array("id", "hub")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
             members = members.join(components.join(n_links, "node").withColumnsRenamed({"node": "id", "component": "now"}), "id", "left")
-            members = members.select("bucket", "id", "size", F.coalesce("now", "component").alias("component"), F.coalesce("n", "n_links").alias("n_links"))
-        sample = max(16, 16 * sample)
+            members = members.select("bucket", "id", "size", "before", F.coalesce("now", "component").alias("component"), F.coalesce("n", "n_links").alias("n_links"))
+        if by_bands:
+            members, by_bands = materialize(_by_rare_shingles(members, sets, percent), "rare-shingles"), False
+        else:
+            sample = max(16, 16 * sample)
 
 
 def near_duplicate_groups(

@@ -27,6 +27,32 @@ def shingles_of(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_texts_that_share_a_passage_or_were_edited_apart_equal_all_pairs(spark):
+    """Many texts in the same buckets, on both sides of the threshold."""
+    rand = random.Random(12)
+    word = lambda: str(rand.randrange(10**6))
+    common = [word() for _ in range(300)]
+    texts = [" ".join(common)]
+    for edits in (3, 6, 9, 14, 20):
+        for _ in range(12):
+            copy = list(common)
+            for at in rand.sample(range(300), edits):
+                copy[at] = word()
+            texts.append(" ".join(copy))
+    for own in (30, 60, 120):
+        texts += [" ".join([*common, *(word() for _ in range(own))]) for _ in range(10)]
+    sets = [shingles_of(t) for t in texts]
+    component = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent=80, bands=48, rows=3)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(component))
+    assert 5 < len(set(component)) < len(texts) - 20
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     sets = {r[0]: shingles_of(r[1]) for r in rows if r[0] is not None}
     component = {i: i for i in sets}
@@ -108,6 +134,17 @@ def test_fingerprints_estimate_generalised_jaccard():
     assert abs(likeness(fingerprint(hashes.of(a.encode())), fingerprint(hashes.of(b.encode()))) - truth) < 0.15
 
 
+def test_likeness_of_edits_is_near_the_exact_one(docs):
+    def exact(a, b):
+        a, b = (Counter(w for w in words_of(t) if w) for t in (a, b))
+        return (a & b).total() / (a | b).total() if a or b else 1.0
+
+    found = fingerprint_edits(docs).collect()
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    errors = [r.near_edited - exact(texts[r.doc_id], r.edited) for r in found]
+    assert max(map(abs, errors)) < 0.25 and sum(map(abs, errors)) / len(errors) < 0.05
+
+
 def test_fingerprints_of_edits_follow_the_ids(docs, rows):
     found = fingerprint_edits(docs).toPandas().drop_duplicates("doc_id").set_index("doc_id").sort_index()
     texts = {r[0]: r[1] or "" for r in rows if r[0] is not None}
