@@ -16,9 +16,8 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from ratecard.llm.words import MULTIPLIER, WordHashes, mix
 
@@ -69,28 +68,29 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((a == b).mean())
 
 
-def with_successors(docs: DataFrame, blocks: int = 1024) -> DataFrame:
+def with_successors(docs: DataFrame, least_blocks: int = 1024, block_rows: int = 20_000) -> DataFrame:
     """Deal out (doc_id, text) so that each document is followed by the next one by id.
 
-    Returns (block, extra, doc_id, text), sorted.  A block is a range of ids; its
-    last row, marked ``extra``, repeats the first document of the block after it,
-    or of the first block after the last.  Texts are shuffled once.
+    Returns (block, extra, doc_id, text), sorted.  A block is a range of ids, which
+    starts at a document's own id; its last row, marked ``extra``, repeats the first
+    document of the block after it, or of the first block after the last.  Texts are
+    read and shuffled once.  Large tables get more blocks, not larger ones.  No id
+    may be null.
     """
-    docs = docs.select("doc_id", "text")
-    borders = np.array(docs.approxQuantile("doc_id", [i / blocks for i in range(1, blocks)], 0.2 / blocks) or [0])
-
-    @F.pandas_udf(IntegerType())
-    def block_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(borders, ids.fillna(-np.inf), "right").astype(np.int32))
-
-    in_block = docs.select(block_of("doc_id").alias("block"), F.lit(False).alias("extra"), "doc_id", "text")
-    ids = docs.where("doc_id is not null").select("doc_id")
-    firsts = ids.groupBy(block_of("doc_id").alias("block")).agg(F.min("doc_id").alias("first_id"))
-    in_order = Window.orderBy("block")
-    before = F.coalesce(F.lag("block").over(in_order), F.max("block").over(Window.partitionBy()))
-    extras = docs.join(firsts.select(before.alias("block"), "first_id"), F.expr("doc_id = first_id"))
-    extras = extras.select("block", F.lit(True).alias("extra"), "doc_id", "text")
-    return in_block.union(extras).repartition("block").sortWithinPartitions("block", "extra", "doc_id", F.xxhash64("text"))
+    n, least = docs.agg(F.count("*"), F.min("doc_id")).first()
+    blocks = max(least_blocks, n // block_rows)
+    shares = [i / blocks for i in range(1, blocks)]
+    borders = docs.agg(F.percentile_approx("doc_id", shares, 5 * blocks)).first()[0] or []
+    firsts = np.unique(np.array([*borders, *([least] if n else [])], np.int64))
+
+    @F.pandas_udf("array<struct<block:int,extra:boolean>>")
+    def places(ids: pd.Series) -> pd.Series:
+        block = np.searchsorted(firsts, ids, "right") - 1
+        before = np.where(firsts[block] == ids, (block - 1) % len(firsts), -1)
+        return pd.Series([[(b, False)] if e < 0 else [(b, False), (e, True)] for b, e in zip(block.tolist(), before.tolist())])
+
+    dealt = docs.select(F.inline(places("doc_id")), "doc_id", "text")
+    return dealt.repartition("block").sortWithinPartitions("block", "extra", "doc_id", F.xxhash64("text"))
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
