@@ -30,10 +30,11 @@ CELLS = 2048
 def ring(spark: SparkSession, shards: int, points: int, seed: int) -> DataFrame:
     """The arcs (point, shard, cell, low, high) of the ring, cut at cell borders.
 
-    A key's cell finds the few arcs that it can lie in by an equality join.
+    A shard's points depend on its own number alone, so one more shard only adds
+    points.  A key's cell finds the few arcs that it can lie in by an equality join.
     """
     owned = spark.range(shards * points, numPartitions=1).select(
-        F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(RING)).alias("high"), (F.col("id") % shards).cast("int").alias("shard"), "id"
+        F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(RING)).alias("high"), F.floor(F.col("id") / points).cast("int").alias("shard"), "id"
     )
     clockwise = Window.orderBy("high", "id")
     arcs = owned.select(
@@ -75,7 +76,7 @@ def overflow(counts: dict[int, int], owners: list[int], shards: int) -> list[dic
     return runs
 
 
-def assign_shards(rows: DataFrame, key: str, shards: int = 24, points: int = 64, seed: int = 5) -> DataFrame:
+def assign_shards(rows: DataFrame, key: str, shards: int = 24, points: int = 256, seed: int = 5) -> DataFrame:
     """Return (row, shard, slot): the shard of each row and its number there, from 0 without gaps.
 
     ``rows`` may have any columns and is read twice.  Rows with the same key have

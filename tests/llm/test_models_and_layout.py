@@ -79,6 +79,14 @@ def test_shards_are_even_and_gapless(docs, rows, nothing):
     assert assign_shards(nothing, "doc_id").count() == 0
 
 
+def test_one_more_shard_moves_little_but_its_share(spark):
+    keys = spark.range(6000)
+    before, after = ({r.row.id: r.shard for r in assign_shards(keys, "id", shards).collect()} for shards in (11, 12))
+    moved = [key for key in before if before[key] != after[key]]
+    assert 1 / 12 <= len(moved) / len(before) < 1.7 / 12
+    assert sum(after[key] == 11 for key in moved) > 0.6 * len(moved)
+
+
 def test_quality_model_tells_unseen_noise_from_prose(spark, nothing):
     rand = random.Random(1)
     prose = lambda: " ".join(rand.choice(["the", "river", "was", "cold.", "We", "walked", "on"]) for _ in range(120))
