@@ -27,8 +27,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that an earlier document has; ``n_chars`` follows the text."""
-    kept = drop_repeated_lines(docs).select("row.*")
+    """Take out lines that an earlier document has; ``n_chars`` follows the text.
+
+    A document that has no words left after that was a copy and goes.
+    """
+    kept = drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | F.col("row.text").rlike(r"[^\x20\x09-\x0D]")).select("row.*")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns) if "n_chars" in docs.columns else kept
 
 
