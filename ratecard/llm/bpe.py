@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 # How the texts behind the rank files were split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 8192
+LEAF_CHARS = 1024
 BREAK = re.compile(r"(?<=\S)(?=[ \t\n\r])")  # white space to every regular-expression library
 
 

@@ -21,7 +21,8 @@ from pyspark.sql.types import BinaryType
 
 
 PASSAGE_BYTES = 512
-MOST_PASSAGES = 32
+SLICE_BYTES = 4096 * PASSAGE_BYTES
+MOST_TRAINING_PASSAGES = 32
 
 # Character classes whose neighbourhood is counted: lower and upper case, digits,
 # blanks, line ends, stops, other marks, and bytes beyond ASCII.
@@ -33,8 +34,12 @@ WIDTH = 129 + 64 + 1
 
 
 def encode(text: bytes) -> np.ndarray:
-    """One row for each passage; together the passages cover the whole text."""
-    count = min(MOST_PASSAGES, max(1, len(text) // PASSAGE_BYTES))
+    """One row for each passage of about ``PASSAGE_BYTES``; together they cover the whole text, however long."""
+    return np.vstack([_encode(text[i : i + SLICE_BYTES]) for i in range(0, max(1, len(text)), SLICE_BYTES)])
+
+
+def _encode(text: bytes) -> np.ndarray:
+    count = max(1, len(text) // PASSAGE_BYTES)
     symbols = np.frombuffer(text, np.uint8)
     passage = np.arange(len(symbols)) * count // max(1, len(symbols))
     kinds = CLASSES[symbols]
@@ -113,12 +118,17 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, units: int = 24, epochs: int
 
 @F.pandas_udf(BinaryType())
 def passage_vectors(texts: pd.Series) -> pd.Series:
-    """The encoded passages of each text as half-precision numbers."""
-    return texts.map(lambda text: encode((text or "").encode()).astype(np.float16).tobytes())
+    """Encoded passages of each text as half-precision numbers; of a long text, evenly spaced ones."""
+
+    def some(text: str | None) -> bytes:
+        passages = encode((text or "").encode())
+        return passages[:: -(-len(passages) // MOST_TRAINING_PASSAGES)].astype(np.float16).tobytes()
+
+    return texts.map(some)
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, most_documents: int = 4000) -> AttentionModel | None:
-    """Fit the classifier to at most ``most_documents`` labelled documents.
+    """Fit the classifier to at most ``most_documents`` labelled documents, and 32 passages of each.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows without
     either are ignored, and the mean counts where a document has several.  The

@@ -38,15 +38,16 @@ def _refuse(name: str):
 
 
 def parse(text: str | None) -> object:
-    """The value of a JSON text; numbers that JSON does not have are refused."""
+    """The value of a JSON text; NaN and Infinity, which JSON does not have, are refused."""
     return json.loads(text or "", parse_constant=_refuse)
 
 
 def problems(value: object, schema: dict, at: str = "arguments") -> list[str]:
     """How a value departs from a schema; knows type, enum, minimum, maximum, properties, required, additionalProperties and items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
-        return [f"{at} is not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number")) for kind in kinds):
+        return [f"{at} is not of type {' or '.join(kinds)}"]
     found = []
     if "enum" in schema and value not in schema["enum"]:
         found.append(f"{at} is not an allowed value")
@@ -76,14 +77,18 @@ def _lines(schemas: dict[str, dict]):
         for batch in batches:
             errors, lines = [], []
             for call_id, name, arguments, parent_id, result in zip(*(batch.column(i).to_pylist() for i in range(4, 9))):
+                call = {"id": call_id, "name": name, "after": parent_id, "result": result}
+                call = {k: v for k, v in call.items() if v is not None}
                 try:
-                    arguments = parse(arguments)
-                    found = problems(arguments, schemas[name]) if name in schemas else ["the tool is unknown"]
+                    value = parse(arguments)
+                    line = canonical(call if value is None else call | {"arguments": value})
+                    line.encode()  # half a surrogate pair is no text
+                    found = problems(value, schemas[name]) if name in schemas else ["the tool is unknown"]
                 except (ValueError, RecursionError):
+                    line = canonical(call if arguments is None else call | {"arguments": arguments})
                     found = ["arguments are not JSON"]
                 errors.append(found)
-                call = {"id": call_id, "name": name, "arguments": arguments, "after": parent_id, "result": result}
-                lines.append(canonical({k: v for k, v in call.items() if v is not None}))
+                lines.append(line)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:5], pa.array(errors, pa.list_(pa.string())), pa.array(lines, pa.string())],
                 [*batch.schema.names[:5], "errors", "line"],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratecard.llm.language_model import score_texts, train_language_model
 from ratecard.llm.mixing import mix_documents, n_words, plan_mix, with_shards
 from ratecard.llm.nearest import nearest_neighbours
-from ratecard.llm.quality import quality_scorer, train_quality_model
+from ratecard.llm.quality import WIDTH, encode, fit, quality_scorer, train_quality_model
 from ratecard.llm.sharding import assign_shards
 from ratecard.llm.tool_calls import link_tool_calls
 
@@ -101,6 +101,32 @@ def test_quality_model_tells_unseen_noise_from_prose(spark, nothing):
     assert train_quality_model(nothing, docs) is None
 
 
+def test_long_texts_keep_short_passages(monkeypatch):
+    assert len(encode(b"a" * 600_000)) == 600_000 // 512
+    whole = encode(b"ab, " * 40_000)
+    monkeypatch.setattr("ratecard.llm.quality.SLICE_BYTES", 512 * 8)
+    assert np.abs(encode(b"ab, " * 40_000)[:300] - whole[:300]).max() < 0.06
+    assert encode(b"").shape == (1, whole.shape[1])
+
+
+def test_gradients_follow_the_loss():
+    rand = np.random.default_rng(2)
+    bags, labels = [rand.normal(size=(n, WIDTH)) for n in (1, 5, 3)], np.array([1.0, 0.0, 1.0])
+    model, starts, passages = fit(bags, labels, epochs=1), np.array([0, 1, 6]), np.concatenate(bags)
+
+    def loss():
+        score = model.forward(passages, starts)["score"]
+        return -np.mean(labels * np.log(score) + (1 - labels) * np.log(1 - score))
+
+    for name, gradient in model.gradients(passages, starts, labels).items():
+        weight, at = model.weights[name], np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
+        weight[at] += 1e-5
+        above = loss()
+        weight[at] -= 2e-5
+        assert math.isclose((above - loss()) / 2e-5, gradient[at], rel_tol=1e-3, abs_tol=1e-7)
+        weight[at] += 1e-5
+
+
 def test_neighbours_nearly_equal_a_full_search(spark):
     rand = np.random.default_rng(4)
     vectors = rand.normal(size=(1500, 24)).tolist()
@@ -149,6 +175,17 @@ def test_tool_calls_are_linked_in_order(spark):
     assert link_tool_calls(calls.limit(0), results.limit(0), schemas).count() == 0
 
 
+def test_any_arguments_give_a_line(spark):
+    schemas = {"add": {"type": ["integer", "null"]}}
+    texts = ["1", "null", "1e999", '"\\ud800"', "[" * 100_000, "true", "", None]  # made up, mostly broken
+    calls = spark.createDataFrame([(1, i, f"c{i}", "add", text, None) for i, text in enumerate(texts)], "conv_id long, turn long, call_id string, name string, arguments string, parent_id string")
+    results = spark.createDataFrame([(1, i, f"c{i}", "done") for i in range(len(texts))], "conv_id long, turn long, call_id string, result string")
+    found = {r.turn: r for r in link_tool_calls(calls, results, schemas).collect()}
+    assert [found[i].status for i in range(len(texts))] == ["ok"] * 2 + ["invalid"] * 6
+    assert json.loads(found[2].line)["arguments"] == "1e999" and json.loads(found[0].line)["arguments"] == 1
+    assert found[5].errors == ["arguments is not of type integer or null"]
+
+
 def test_repeated_tool_calls_and_results_keep_their_rows(spark):
     # Calls and results made up for the test; two calls are equal in everything.
     calls = [(1, 0, "a", "add", "1", None), (1, 2, "b", "add", "2", "a"), (1, 4, "b", "add", "3", "b"), (1, 4, "b", "add", "3", "b"), (1, 6, "a", "add", "4", "gone")]
