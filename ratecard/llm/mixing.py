@@ -177,12 +177,10 @@ def mix_documents(
     ``docs`` needs ``doc_id``, ``source`` and ``text``; all its columns come back.
     A null source is a source of its own, and documents without words count
     nothing but may appear.  The same seed gives the same mix.  A source meets its
-    target but for less than the size of its largest document.
+    target but for less than the size of its largest document.  Each shard is dealt
+    out at random over up to 1024 tasks, and its rows lie in random order in each.
     """
     mix = plan_mix(docs, weights, most_repeats, shards, seed)
     copies = with_shards(docs, mix, seed).select("row", F.posexplode("shards").alias("copy", "shard"))
-    return (
-        copies.repartition("shard")
-        .sortWithinPartitions("shard", F.xxhash64("row.doc_id", "copy", F.lit(seed)))
-        .select("row.*")
-    )
+    copies = copies.withColumn("order", F.xxhash64("row.doc_id", "copy", F.lit(seed)))
+    return copies.repartition("shard", F.shiftright("order", 54)).sortWithinPartitions("shard", "order").select("row.*")
