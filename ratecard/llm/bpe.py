@@ -121,6 +121,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
-            return pa.array((codec(ranks.value).decode(ids.as_py() or []) for ids in lists), pa.binary())
+            plain = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in lists)
+            return pa.array(map(codec(ranks.value).decode, plain), pa.binary())
 
         return decode(ids)
