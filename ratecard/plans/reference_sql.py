@@ -606,8 +606,40 @@ SELECT r.i_destination, r.i_vendor, r.price,
 FROM vendor_rates r LEFT JOIN cl USING (i_vendor, i_destination)
 """
 
+# Carriers by the rules' prefixes: each group and carrier in use against every carrier.
+CHEAPER_RULE_CARRIERS = """
+WITH offers AS (
+  SELECT d.i_group, r.i_destination, r.i_vendor, r.price
+  FROM vendor_rates r JOIN destinations d USING (i_destination) WHERE r.status = 'O'),
+used AS (SELECT DISTINCT i_group, i_vendor FROM product_defs),
+needed AS (
+  SELECT o.i_group, o.i_vendor, count(*) AS prefixes, sum(o.price) AS cost
+  FROM offers o JOIN used USING (i_group, i_vendor) GROUP BY o.i_group, o.i_vendor),
+candidates AS (
+  SELECT n.i_group, n.i_vendor, n.prefixes, n.cost, b.i_vendor AS best_vendor, sum(b.price) AS best_cost
+  FROM needed n JOIN offers a USING (i_group, i_vendor) JOIN offers b ON b.i_destination = a.i_destination
+  GROUP BY ALL HAVING count(*) = n.prefixes),
+best AS (
+  SELECT * FROM candidates QUALIFY row_number() OVER (
+    PARTITION BY i_group, i_vendor ORDER BY best_cost, best_vendor <> i_vendor, best_vendor) = 1)
+SELECT f.i_product, f.i_group, f.i_vendor, b.prefixes, b.cost, b.best_vendor, b.best_cost
+FROM product_defs f JOIN best b USING (i_group, i_vendor)
+"""
+
+FULL_DECK_OMISSIONS = "WITH" + _RATE_LINES + """,
+sent AS (SELECT i_vendor, deck_id FROM rate_decks WHERE full_load AND i_vendor IS NOT NULL)
+SELECT r.i_destination, r.i_vendor, d.prefix,
+       (SELECT count(*) FROM sent s WHERE s.i_vendor = r.i_vendor) AS full_decks,
+       (SELECT count(*) FROM sent s WHERE s.i_vendor = r.i_vendor)
+         - (SELECT count(*) FROM sent s JOIN rate_winners w USING (deck_id)
+            WHERE s.i_vendor = r.i_vendor AND w.prefix = rtrim(d.prefix)) AS omitted
+FROM vendor_rates r JOIN destinations d USING (i_destination) WHERE r.status = 'O'
+"""
+
 BY_JOB.update(
     {
+        "cheaper_rule_carriers": CHEAPER_RULE_CARRIERS,
+        "full_deck_omissions": FULL_DECK_OMISSIONS,
         "register_vendors": REGISTER_VENDORS,
         "register_products": REGISTER_PRODUCTS,
         "resolve_rules": RESOLVE_RULES,
