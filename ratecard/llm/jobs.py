@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratecard.llm.bpe import Tokenizer, read_ranks
 from ratecard.llm.fingerprints import fingerprint_edits
 from ratecard.llm.importance import draw_alike
-from ratecard.llm.language_model import score_texts, train_language_model
+from ratecard.llm.language_model import score_texts
 from ratecard.llm.line_dedup import drop_repeated_lines
 from ratecard.llm.manifest import fold_proof, merkle_proofs, proof_hash, row_hash
 from ratecard.llm.mixing import n_words, plan_mix, with_shards
@@ -96,7 +96,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents under a model of six sevenths of them."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    scored = score_texts(docs, train_language_model(docs.where(~held_out(7))))
+    scored = score_texts(docs, learn=~held_out(7))
     return scored.select("doc_id", held_out(7).alias("held_out"), *scored.columns[1:])
 
 

@@ -1,20 +1,22 @@
 """Scores of texts under a word-pair model held in a log-frequency Bloom filter.
 
-Probabilities need two kinds of counts, and both are taken over all documents.
-
-* Words that make up at least 1 in 2**20 of all tokens are the vocabulary.  There
-  can be no more than 2**20 of them, so they fit on every worker.  All other words
-  are one class, within which a word's own count decides.
-* Pairs of neighbouring vocabulary words (or classes) are counted, and those that
-  make up at least 1 in 2**23 of all tokens go into the filter.  A pair enters once
-  for each level of its count on a logarithmic scale; its count is read back by
-  probing level after level until one is missing.  The share bounds the filter:
-  level k has at most 2**23 / 1.5**(k - 1) pairs, which makes 72 MB in all.
-
-A pair's probability is its count with the share of its first word that no kept pair
-uses left to the single-word probabilities (Witten-Bell smoothing), so everything adds
-up to 1 but for the filter's rare false hits.  Counts of words outside the vocabulary
-are never gathered; they meet the texts in a join.
+All words and all pairs of neighbouring words of the learning texts are counted, and
+every count is used.  Where a count is looked up depends on how frequent it is:
+
+* Words that make up at least 1 in ``most_words`` of all tokens are the vocabulary, so
+  there are no more than that.  Their counts are sent to every worker.
+* Pairs of vocabulary words that make up at least 1 in ``most_pairs`` of all tokens are
+  in the filter, which is sent to every worker as well.  A pair enters once for each
+  level of its count on a logarithmic scale; its count is read back by probing level
+  after level until one is missing.  Level k has at most most_pairs / 1.5**(k - 1)
+  pairs, which bounds the filter at 72 MB.
+* All other words and pairs meet in a shuffle.  Each occurrence goes to the task that
+  gets every occurrence of its pair (or of its last word, if that is not in the
+  vocabulary), so counting them and scoring with the count are one step.
+
+The probability of a word is its count after the word before it, plus ``PRIOR`` times
+its share of all tokens, over the sum of that for all words (Dirichlet smoothing).  So
+probabilities add up to 1 but for the filter's rare false hits.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecard.llm.words import MULTIPLIER, WordHashes, mix, slices, utf8
@@ -34,6 +36,7 @@ from ratecard.session import materialize
 END = xxhash.xxh3_64_intdigest(b"\n")  # no word holds a line end
 MOST_WORDS = 2**20
 MOST_PAIRS = 2**23
+PRIOR = 100.0
 STEP = 1.5
 BITS_PER_ENTRY = 24
 SEGMENTS = 251
@@ -46,9 +49,16 @@ def tokens(hashes: WordHashes, texts: list[bytes]) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(parts or [np.empty(0, np.uint64)]).view(np.int64), starts
 
 
+def word_pairs(found: np.ndarray) -> np.ndarray:
+    """A hash of each token and the one before it; the end of a text stands before the next text."""
+    after = found.view(np.uint64)
+    before = np.append(np.uint64(END), after[:-1])
+    return mix(before * MULTIPLIER + after).view(np.int64)
+
+
 def _masks(pairs: np.ndarray, level: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash that picks the filter's 64-bit word for (pair, level), and the five bits set in it."""
-    place = mix(pairs.astype(np.uint64) * MULTIPLIER + np.asarray(level, np.uint64))
+    place = mix(pairs.view(np.uint64) * MULTIPLIER + np.asarray(level, np.uint64))
     bits, mask = mix(place + MULTIPLIER), np.zeros(len(pairs), np.uint64)
     for i in range(5):
         mask |= np.uint64(1) << (bits >> np.uint64(6 * i) & np.uint64(63))
@@ -57,26 +67,29 @@ def _masks(pairs: np.ndarray, level: int | np.ndarray) -> tuple[np.ndarray, np.n
 
 @dataclass
 class PairModel:
-    """What workers need to score a text: bounded tables by word class (0: outside the vocabulary) and the filter."""
+    """What every worker gets: the vocabulary in the order of its hashes, and the filter.
+
+    ``counts`` and ``rounded_off`` (what the filter's levels leave out of the counts of
+    a word's pairs) start with an entry for words outside the vocabulary.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     n_tokens: int
-    spent: np.ndarray | None = None
-    followers: np.ndarray | None = None
+    n_words: int
     least: float = 1
+    rounded_off: np.ndarray | None = None
     bits: np.ndarray | None = None
 
     def classes(self, found: np.ndarray) -> np.ndarray:
+        """The place of each word in the vocabulary, from 1; 0 for other words."""
         if not len(self.words):
             return np.zeros(len(found), np.int64)
         at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
         return np.where(self.words[at] == found, at + 1, 0)
 
-    def pairs(self, classes: np.ndarray) -> np.ndarray:
-        """Each token with the one before it; the end of a text stands before the next text."""
-        before = np.append(self.classes(np.array([END], np.uint64).view(np.int64)), classes[:-1])
-        return before * (2 * MOST_WORDS) + classes
+    def classes_before(self, classes: np.ndarray) -> np.ndarray:
+        return np.append(self.classes(np.array([END], np.uint64).view(np.int64)), classes[:-1])
 
     def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
         """Counts read from the filter, rounded down to a level; 0 for pairs that are not in it."""
@@ -92,22 +105,21 @@ class PairModel:
             level += 1
         return counts[inverse]
 
-    def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
-        single = (self.counts[classes] + 1) / (self.n_tokens + len(self.counts))
-        pairs = self.pairs(classes)
-        before = pairs // (2 * MOST_WORDS)
-        total = np.maximum(self.counts + self.followers, 1)
-        rest = np.where(self.counts > 0, (self.counts - self.spent + self.followers) / total, 1)
-        return np.log10(self.pair_counts(pairs) / total[before] + rest[before] * single)
-
+    def gains(self, found: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much the pair model adds to each token's single-word score, and which pairs are still to be counted.
 
-@dataclass
-class LanguageModel:
-    """``word_counts`` holds the count of every word; ``pair_model`` is broadcast."""
-
-    pair_model: PairModel
-    word_counts: DataFrame
-    n_words: int
+        The share that a word leaves to single words is booked on the word itself, as each
+        token stands before another one exactly once.  It is 0 here for words outside the vocabulary.
+        """
+        before = self.classes_before(classes)
+        known = np.flatnonzero((classes > 0) & (before > 0))
+        pairs = np.zeros(len(found))
+        # A false hit can't count more than the rarer of the two words.
+        most = np.minimum(self.counts[classes[known]], self.counts[before[known]])
+        pairs[known] = np.minimum(self.pair_counts(word_pairs(found)[known]), most)
+        share = (self.counts[classes] + 1) / (self.n_tokens + self.n_words + 1)
+        left_to_words = np.where(classes > 0, PRIOR / (self.counts - self.rounded_off + PRIOR)[classes], 1)
+        return np.log10(left_to_words) + np.log10(1 + pairs / (PRIOR * share)), pairs == 0
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +133,13 @@ def _count_pairs(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, model = WordHashes(), shared.value
         for batch in slices(batches):
-            classes = model.classes(tokens(hashes, utf8(batch.column(0)))[0])
-            pairs, counts = np.unique(model.pairs(classes), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+            found = tokens(hashes, utf8(batch.column(0)))[0]
+            classes = model.classes(found)
+            before = model.classes_before(classes)
+            both = (classes > 0) & (before > 0)
+            pairs, first, counts = np.unique(word_pairs(found)[both], return_index=True, return_counts=True)
+            arrays = [pa.array(pairs), pa.array(before[both][first]), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(arrays, ["pair", "before", "n"])
 
     return run
 
@@ -140,94 +156,107 @@ def _segment(size: int):
     return build
 
 
-def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the words and word pairs of all texts; a null text is an empty one.
+def train_pair_model(docs: DataFrame, most_words: int = MOST_WORDS, most_pairs: int = MOST_PAIRS) -> PairModel:
+    """Count the words of all texts and the pairs of frequent words; a null text is an empty one.
 
-    What reaches the caller's process is bounded: the vocabulary, one row for each
-    of its words, and the filter.
+    What reaches the caller's process is bounded by the two limits: the vocabulary,
+    one row for each of its words, and the filter.
     """
     spark = docs.sparkSession
     texts = docs.select("text")
     words = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = materialize(words, "word-counts")
     n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("n") * MOST_WORDS >= n_tokens).toPandas().sort_values("word")
-    counts = np.r_[n_tokens - common.n.sum(), common.n].astype(float)
-    model = PairModel(common.word.to_numpy(np.int64), counts, n_tokens)
+    common = words.where(F.col("n") * most_words >= n_tokens).toPandas().sort_values("word")
+    model = PairModel(common.word.to_numpy(np.int64), np.r_[0, common.n].astype(float), n_tokens, n_words)
 
-    model.least = max(1, n_tokens / MOST_PAIRS)
-    pairs = texts.mapInArrow(_count_pairs(spark.sparkContext.broadcast(model)), "pair long, n long")
-    pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= model.least)
+    model.least = max(1, n_tokens / most_pairs)
+    pairs = texts.mapInArrow(_count_pairs(spark.sparkContext.broadcast(model)), "pair long, before long, n long")
+    pairs = pairs.groupBy("pair", "before").agg(F.sum("n").alias("n")).where(F.col("n") >= model.least)
     level = (F.floor(F.log(F.col("n") / model.least) / float(np.log(STEP)) + 1e-9) + 1).cast("int")
-    pairs = materialize(pairs.select("pair", level.alias("level"), (F.col("pair") % SEGMENTS).alias("segment")), "word-pairs")
-    kept = pairs.groupBy(F.floor(F.col("pair") / (2 * MOST_WORDS)).alias("before")).agg(
-        F.sum(model.least * F.pow(F.lit(STEP), F.col("level") - 1)).alias("spent"), F.count("*").alias("followers"), F.sum("level").alias("levels")
-    ).toPandas()
-    model.spent, model.followers = np.zeros(len(counts)), np.zeros(len(counts))
-    model.spent[kept.before], model.followers[kept.before] = kept.spent, kept.followers
+    pairs = materialize(pairs.select("*", level.alias("level"), F.pmod("pair", F.lit(SEGMENTS)).alias("segment")), "word-pairs")
+    rounded = F.col("n") - model.least * F.pow(F.lit(STEP), F.col("level") - 1)
+    kept = pairs.groupBy("before").agg(F.sum(rounded).alias("rounded_off"), F.sum("level").alias("levels")).toPandas()
+    model.rounded_off = np.zeros(len(model.counts))
+    model.rounded_off[kept.before] = kept.rounded_off
 
     size = int(kept.levels.sum()) * BITS_PER_ENTRY // 64 // SEGMENTS + 1
     segments = pairs.groupBy("segment").applyInArrow(_segment(size), "segment long, bits binary").collect()
     model.bits = np.zeros(SEGMENTS * size, np.uint64)
     for segment, bits in segments:
         model.bits[segment * size : (segment + 1) * size] = np.frombuffer(bits, np.uint64)
-    return LanguageModel(model, words, n_words)
+    return model
+
+
+TEXT_SUMS = "struct<doc_id: long, n_tokens: long, n_known: long, base: double, gain: double>"
 
 
-def _score(shared):
+def _look_up(shared):
+    """One row with the sums of what is known for each text, and one for each token whose pair is still to be counted."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, model = WordHashes(), shared.value
         for batch in slices(batches):
-            texts = utf8(batch.column(batch.num_columns - 1))
-            found, starts = tokens(hashes, texts)
+            rows, learnt = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "learnt"))
+            found, starts = tokens(hashes, utf8(batch.column("text")))
             classes = model.classes(found)
-            common = classes > 0
-            base = np.where(common, np.log10(model.counts[classes] + 1), 0)
-            rare = np.split(found, starts[1:])
-            rare = [part[~is_common] for part, is_common in zip(rare, np.split(common, starts[1:]))]
+            gains, open_pairs = model.gains(found, classes)
+            lengths = np.diff(np.r_[starts, len(found)])
+            sums = {
+                "doc_id": batch.column("doc_id").cast(pa.int64()),
+                "n_tokens": pa.array(lengths),
+                "n_known": pa.array(np.add.reduceat((classes > 0).astype(np.int64), starts)),
+                "base": pa.array(np.add.reduceat(np.log10(model.counts[classes] + 1), starts)),
+                "gain": pa.array(np.add.reduceat(gains, starts)),
+            }
+            sums = pa.StructArray.from_arrays(list(sums.values()), list(sums))
+            at, text = np.flatnonzero(open_pairs), np.repeat(np.arange(len(rows)), lengths)[open_pairs]
+            pairs, rare = word_pairs(found)[at], classes[at] == 0
+            whole, none = len(rows), pa.nulls(len(rows), pa.int64())
             arrays = {
-                "text_key": pa.array(np.array([xxhash.xxh3_64_intdigest(text) for text in texts], np.uint64).view(np.int64)),
-                "n_tokens": pa.array(np.diff(np.r_[starts, len(found)])),
-                "n_common": pa.array(np.add.reduceat(common.astype(np.int64), starts)),
-                "common_base": pa.array(np.add.reduceat(base, starts)),
-                "class_score": pa.array(np.add.reduceat(model.log_probabilities(classes), starts)),
-                "rare": pa.array(rare, pa.list_(pa.int64())),
+                "row": pa.array(np.r_[rows, rows[text]]),
+                "place": pa.array(np.r_[mix(rows.astype(np.uint64)).view(np.int64), np.where(rare, found[at], pairs)]),
+                "rare_pair": pa.concat_arrays([none, pa.array(pairs, mask=~rare)]),
+                "n_word": pa.concat_arrays([none, pa.array(model.counts[classes[at]].astype(np.int64), mask=rare)]),
+                "learnt": pa.array(np.r_[np.zeros(whole, np.int32), learnt[text].astype(np.int32)]),
+                "sums": pa.concat_arrays([sums, pa.nulls(len(at), sums.type)]),
             }
-            kept = batch.columns[:-1]
-            yield pa.RecordBatch.from_arrays([*kept, *arrays.values()], [*batch.schema.names[:-1], *arrays])
+            yield pa.RecordBatch.from_arrays(list(arrays.values()), list(arrays))
 
     return run
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, most_words: int = MOST_WORDS, most_pairs: int = MOST_PAIRS) -> DataFrame:
     """Return (doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  The tokens of a
-    text are its words and one end, so a null or empty text has one.  ``n_known`` counts
-    the tokens seen in training.  Scores are log10 probabilities of the whole text:
-    ``score`` by the pair model, ``base_score`` by single words with one added to
-    every count.
+    The model is learnt from the rows for which ``learn`` is true.  ``docs`` needs
+    ``doc_id`` and ``text``; other columns are ignored.  The tokens of a text are its words
+    and one end, so a null or empty text has one.  ``n_known`` counts the tokens seen in
+    learning texts.  Scores are log10 probabilities of the whole text: ``score`` by the pair
+    model, ``base_score`` by single words with one added to every count.
     """
-    pair_model = model.pair_model
-    shared = docs.sparkSession.sparkContext.broadcast(pair_model)
-    columns = "doc_id long, text_key long, n_tokens long, n_common long, common_base double, class_score double, rare array<long>"
-    scored = materialize(docs.select("doc_id", "text").mapInArrow(_score(shared), columns), "pair-scores")
-    # Equal texts have the same rare words, which are looked up once.
-    key = ["text_key", "n_tokens"]
-    lists = scored.where("size(rare) > 0").groupBy(*key).agg(F.first("rare").alias("rare"))
-    counted = lists.select(*key, F.explode("rare").alias("word")).join(model.word_counts, "word", "left")
-    rare = counted.groupBy(*key).agg(
-        F.count("n").alias("n_rare_known"), F.count("*").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("rare_base")
-    )
-    zero = F.lit(0)
-    n_rare_words = model.n_words - len(pair_model.words)
-    every_rare = F.coalesce("n_rare", zero) * float(np.log10(pair_model.counts[0] + n_rare_words + 1))
-    rare_base = F.coalesce("rare_base", F.lit(0.0))
-    return scored.drop("rare").join(rare, key, "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare_known", zero)).alias("n_known"),
-        F.lit(pair_model.n_tokens).cast("long").alias("train_tokens"),
-        (F.col("common_base") + rare_base - F.col("n_tokens") * float(np.log10(pair_model.n_tokens + model.n_words + 1))).alias("base_score"),
-        (F.col("class_score") + rare_base - every_rare).alias("score"),
+    docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learnt"))
+    model = train_pair_model(docs.where("learnt"), most_words, most_pairs)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    columns = f"row long, place long, rare_pair long, n_word long, learnt int, sums {TEXT_SUMS}"
+    found = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_look_up(shared), columns)
+    # A vocabulary word's place is its pair; another word's place holds all its pairs.
+    n_pair = F.sum("learnt").over(Window.partitionBy("place", "rare_pair"))
+    n_word = F.coalesce("n_word", F.sum("learnt").over(Window.partitionBy("place")))
+    found = found.withColumn("n_pair", n_pair).withColumn("n_word", n_word)
+
+    all_words = float(model.n_tokens + model.n_words + 1)
+    rare = lambda value: F.when(F.col("rare_pair").isNotNull(), value).otherwise(0)
+    pair_gain = F.log10(1 + F.col("n_pair") * all_words / (PRIOR * (F.col("n_word") + 1)))
+    total = lambda name, value: F.sum(F.coalesce(f"sums.{name}", value))
+    n_tokens = F.max("sums.n_tokens")
+    base = total("base", rare(F.log10(F.col("n_word") + 1.0))) - n_tokens * float(np.log10(all_words))
+    scored = found.groupBy("row").agg(
+        F.max("sums.doc_id").alias("doc_id"),
+        n_tokens.alias("n_tokens"),
+        total("n_known", rare((F.col("n_word") > 0).cast("long"))).alias("n_known"),
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"),
+        (base + total("gain", pair_gain + rare(F.log10(PRIOR / (F.col("n_word") + PRIOR))))).alias("score"),
     )
+    return scored.drop("row")

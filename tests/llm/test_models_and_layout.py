@@ -6,9 +6,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from ratecard.llm.language_model import score_texts, train_language_model
+from ratecard.llm.language_model import PRIOR, score_texts, train_pair_model
 from ratecard.llm.mixing import mix_documents, n_words, plan_mix, with_shards
 from ratecard.llm.nearest import nearest_neighbours
 from ratecard.llm.quality import WIDTH, encode, fit, quality_scorer, train_quality_model
@@ -20,38 +21,53 @@ def tokens_of(text):
     return [*(text or "").encode().lower().split(), b"\n"]
 
 
-def test_word_scores_equal_exact_counts(docs, rows):
-    counts = Counter(t for r in rows for t in tokens_of(r[1]))
-    total = counts.total()
-    unseen = [(-1, "never seen " + rows[0][1], None, None, None)]
-    model = train_language_model(docs)
-    found = score_texts(docs.union(docs.sparkSession.createDataFrame(unseen, docs.schema)), model).collect()
-    texts = {r[0]: r[1] for r in rows + unseen}
-    assert len(found) == len(rows) + 1
+@pytest.mark.parametrize("most_words, most_pairs", [(2**20, 2**23), (300, 200), (1, 1)])
+def test_scores_equal_exact_counts(docs, rows, most_words, most_pairs):
+    """Whether counts are sent to the workers (first case), shuffled (last case), or some of both."""
+    unseen = [(-1, "never seen " + rows[0][1], None, None, None), (-2, "twice new twice new", None, None, None)]
+    texts = docs.union(docs.sparkSession.createDataFrame(unseen, docs.schema))
+    counts, pairs = Counter(), Counter()
+    for row in rows:
+        counts.update(tokens_of(row[1]))
+        pairs.update(zip([b"\n", *tokens_of(row[1])], tokens_of(row[1])))
+    total, every = counts.total(), counts.total() + len(counts) + 1
+
+    expected = defaultdict(list)
+    for doc_id, text, *_ in rows + unseen:
+        tokens = tokens_of(text)
+        share = {t: (counts[t] + 1) / every for t in tokens}
+        score = sum(math.log10((pairs[p] + PRIOR * share[p[1]]) / (counts[p[0]] + PRIOR)) for p in zip([b"\n", *tokens], tokens))
+        expected[doc_id].append((len(tokens), sum(t in counts for t in tokens), total, sum(math.log10(share[t]) for t in tokens), score))
+    found = score_texts(texts, F.coalesce(F.col("doc_id") >= 0, F.lit(True)), most_words, most_pairs).collect()
+    assert Counter(r.doc_id for r in found) == Counter({k: len(v) for k, v in expected.items()})
     for row in found:
-        tokens = tokens_of(texts[row.doc_id])
-        base = sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens)
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(t in counts for t in tokens), total)
-        assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.score < 0
+        *numbers, base, score = expected[row.doc_id][0]
+        assert [row.n_tokens, row.n_known, row.train_tokens] == numbers
+        assert math.isclose(row.base_score, base, rel_tol=1e-9)
+        # The filter's levels are a factor of 1.5 apart.
+        assert math.isclose(row.score, score, rel_tol=1e-9, abs_tol=0 if most_pairs == 1 else math.log10(1.5) * row.n_tokens)
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
 def test_pair_probabilities_add_up_but_for_false_hits(docs):
-    model = train_language_model(docs).pair_model
-    every = np.arange(len(model.counts))
+    model = train_pair_model(docs)
+    share = np.r_[1, model.counts[1:] + 1] / (model.n_tokens + model.n_words + 1)
+    words = np.r_[0, model.words]  # the first stands for every unseen word
+    left = PRIOR / (model.counts - model.rounded_off + PRIOR)
     false_hits = []
-    for before in every[1::20]:
-        chain = np.stack([np.full(len(every), before), every], 1).ravel()  # before, 0, before, 1, ...
-        excess = (10 ** model.log_probabilities(chain)[1::2]).sum() - 1
+    for before in range(1, len(words), 20):
+        chain = np.stack([np.full(len(words), words[before]), words], 1).ravel()  # before, unseen, before, first word, ...
+        gains = model.gains(chain, model.classes(chain))[0][1::2]
+        own = np.r_[1, left[1:]]  # booked on the word itself, for the one after it
+        excess = (share * 10**gains / own * left[before]).sum() - 1
         assert excess > -1e-9
-        false_hits.append(excess * (model.counts + model.followers)[before])
-    assert np.mean(false_hits) < 0.005 * len(every)
+        false_hits.append(excess * (model.counts + PRIOR)[before])
+    assert np.mean(false_hits) < 0.005 * len(words)
 
 
 def test_scores_without_training_text(docs, nothing):
-    model = train_language_model(nothing)
-    assert {r.score for r in score_texts(docs, model).collect()} == {0.0}
-    assert score_texts(nothing, model).count() == 0
+    assert {r.score for r in score_texts(docs, F.lit(False)).collect()} == {0.0}
+    assert score_texts(nothing, F.lit(True)).count() == 0
 
 
 def test_mix_meets_its_targets(spark, docs, rows, nothing):
