@@ -93,6 +93,7 @@ JOBS = {
     "unknown_rate_prefixes": decks.unknown_rate_prefixes,
     "validate_destination_decks": decks.validate_destination_decks,
     "validate_rate_decks": decks.validate_rate_decks,
+    "least_cost_routes": reports.least_cost_routes,
     "vendor_cost_comparison": reports.vendor_cost_comparison,
     "vendor_coverage": reports.vendor_coverage,
     "write_rate_sheet_csv": sheets.write_rate_sheet_csv,

@@ -626,6 +626,18 @@ SELECT f.i_product, f.i_group, f.i_vendor, b.prefixes, b.cost, b.best_vendor, b.
 FROM product_defs f JOIN best b USING (i_group, i_vendor)
 """
 
+LEAST_COST_ROUTES = """
+WITH quotes AS (
+  SELECT rtrim(d.prefix) AS quoted_prefix, r.i_vendor, min(r.price) AS cost
+  FROM vendor_rates r JOIN destinations d USING (i_destination) WHERE r.status = 'O' GROUP BY ALL),
+served AS (
+  SELECT d.i_destination, d.prefix, q.i_vendor, q.quoted_prefix, q.cost
+  FROM destinations d JOIN quotes q ON starts_with(rtrim(d.prefix), q.quoted_prefix)
+  QUALIFY row_number() OVER (PARTITION BY d.i_destination, q.i_vendor ORDER BY length(q.quoted_prefix) DESC) = 1)
+SELECT i_destination, prefix, row_number() OVER (PARTITION BY i_destination ORDER BY cost, i_vendor) AS rank, i_vendor, quoted_prefix, cost
+FROM served QUALIFY rank <= 3
+"""
+
 FULL_DECK_OMISSIONS = "WITH" + _RATE_LINES + """,
 sent AS (SELECT i_vendor, deck_id FROM rate_decks WHERE full_load AND i_vendor IS NOT NULL)
 SELECT r.i_destination, r.i_vendor, d.prefix,
@@ -639,6 +651,7 @@ FROM vendor_rates r JOIN destinations d USING (i_destination) WHERE r.status = '
 BY_JOB.update(
     {
         "cheaper_rule_carriers": CHEAPER_RULE_CARRIERS,
+        "least_cost_routes": LEAST_COST_ROUTES,
         "full_deck_omissions": FULL_DECK_OMISSIONS,
         "register_vendors": REGISTER_VENDORS,
         "register_products": REGISTER_PRODUCTS,
