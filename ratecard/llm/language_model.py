@@ -214,8 +214,8 @@ def _look_up(shared):
             pairs, rare = word_pairs(found)[at], classes[at] == 0
             whole, none = len(rows), pa.nulls(len(rows), pa.int64())
             arrays = {
-                "row": pa.array(np.r_[rows, rows[text]]),
                 "place": pa.array(np.r_[mix(rows.astype(np.uint64)).view(np.int64), np.where(rare, found[at], pairs)]),
+                "row": pa.array(np.r_[rows, rows[text]]),
                 "rare_pair": pa.concat_arrays([none, pa.array(pairs, mask=~rare)]),
                 "n_word": pa.concat_arrays([none, pa.array(model.counts[classes[at]].astype(np.int64), mask=rare)]),
                 "learnt": pa.array(np.r_[np.zeros(whole, np.int32), learnt[text].astype(np.int32)]),
@@ -238,7 +238,7 @@ def score_texts(docs: DataFrame, learn: Column, most_words: int = MOST_WORDS, mo
     docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learnt"))
     model = train_pair_model(docs.where("learnt"), most_words, most_pairs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    columns = f"row long, place long, rare_pair long, n_word long, learnt int, sums {TEXT_SUMS}"
+    columns = f"place long, row long, rare_pair long, n_word long, learnt int, sums {TEXT_SUMS}"
     found = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_look_up(shared), columns)
     # A vocabulary word's place is its pair; another word's place holds all its pairs.
     n_pair = F.sum("learnt").over(Window.partitionBy("place", "rare_pair"))
