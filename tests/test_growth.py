@@ -1,16 +1,20 @@
 """Results much larger than the tables are built after the last shuffle, so shuffles grow with the tables alone."""
 
+import glob
 import tempfile
 
-from ratecard.operators import rates
-from ratecard.plans import loads
+from ratecard.operators import decks as deck_lines
+from ratecard.operators import pricing, rates, replay
+from ratecard.plans import common, loads, sheets
+from ratecard.plans import decks as deck_jobs
+from ratecard.session import work_root
 from small_store import random_store, write
 
 
 def steps(df, *names: str) -> list[str]:
     """Those of the named steps that the plan takes, the last one first."""
     plan = df._jdf.queryExecution().simpleString().splitlines()
-    return [name for line in plan for name in names if f"{name}" in line.split("(")[0].split("[")[0]]
+    return [name for line in plan for name in names if name in line.split("(")[0].split("[")[0]]
 
 
 def store(spark, seed: int = 3) -> str:
@@ -28,3 +32,8 @@ def test_a_deck_given_twice_omits_its_prefixes_twice(spark):
     stored = spark.createDataFrame([(5, 7, 1, "O"), (6, 7, 1, "O"), (6, 8, 1, "C")], "i_destination long, i_vendor long, price long, status string")
     found = rates.omitted_open_rows(decks, lines, plan, stored).select("deck_id", "prefix").collect()
     assert sorted(map(tuple, found)) == [(1, "45 "), (1, "45 "), (2, "44"), (2, "45 ")]
+
+
+def test_deck_lines_are_brought_together_by_prefix_alone(spark):
+    plan = deck_jobs.unknown_rate_prefixes(spark, store(spark))._jdf.queryExecution().simpleString()
+    assert "hashpartitioning(prefix" in plan and "hashpartitioning(deck_id" not in plan
