@@ -37,3 +37,13 @@ def test_a_deck_given_twice_omits_its_prefixes_twice(spark):
 def test_deck_lines_are_brought_together_by_prefix_alone(spark):
     plan = deck_jobs.unknown_rate_prefixes(spark, store(spark))._jdf.queryExecution().simpleString()
     assert "hashpartitioning(prefix" in plan and "hashpartitioning(deck_id" not in plan
+
+
+def test_lines_are_counted_in_blocks(spark):
+    lines = [(1, n, "A" if n % 3 else None, "44" if n % 2 else None, None) for n in [*range(-70, 200), *range(50)]]
+    found = deck_lines.line_counts(spark.createDataFrame(lines, "deck_id long, line_no long, action string, prefix string, price string"), "price")
+    numbers = range(-70, 200)
+    blank = sum(n % 6 == 0 for n in numbers)
+    ignored = sum(n % 3 == 0 and n % 2 == 1 for n in numbers)
+    assert tuple(found.first()) == (1, sum(n % 3 > 0 for n in numbers), ignored, blank)
+    assert "line_no" not in "".join(x for x in found._jdf.queryExecution().simpleString().splitlines() if "Exchange" in x)
