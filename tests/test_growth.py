@@ -34,6 +34,17 @@ def test_a_deck_given_twice_omits_its_prefixes_twice(spark):
     assert sorted(map(tuple, found)) == [(1, "45 "), (1, "45 "), (2, "44"), (2, "45 ")]
 
 
+def test_products_multiply_prefixes_after_the_last_shuffle(spark):
+    """Small tables are broadcast, so the order of the joins shows in the tables that they read."""
+    rows = pricing.sheet_rows(
+        spark.range(1).selectExpr("id i_product", "'' product", "id i_group", "'' group_name", "id i_vendor", "1 charge_type", "1.0 v"),
+        spark.range(1).selectExpr("id i_destination", "'' prefix", "id i_group"),
+        spark.range(1).selectExpr("id i_destination", "id i_vendor", "'O' status", "1.0 price", "now() last_updated"),
+    )
+    last_join = next(line for line in rows._jdf.queryExecution().simpleString().splitlines() if "Join" in line)
+    assert "i_group" in last_join and "i_vendor" in last_join
+
+
 def test_deck_lines_are_brought_together_by_prefix_alone(spark):
     plan = deck_jobs.unknown_rate_prefixes(spark, store(spark))._jdf.queryExecution().simpleString()
     assert "hashpartitioning(prefix" in plan and "hashpartitioning(deck_id" not in plan
