@@ -97,7 +97,6 @@ def export_rate_sheets(spark: SparkSession, folder: str, target: str | None = No
     """
     t = common.load(spark, folder)
     catalogue = pricing.rate_sheets_catalogue(t.products, t.product_defs, t.destinations, t.dest_groups, t.vendor_rates)
-    catalogue = materialize(catalogue, "all-sheets")  # priced once, though ranges are sampled first
     target = (target or new_folder(spark, "rate-sheets")).rstrip("/")
     sheet_csv.write_rate_sheets_by_product(catalogue, target)
     written = spark.read.schema(sheet_csv.SHEET_TEXT_SCHEMA + ", i_product bigint").options(**sheet_csv.CSV_OPTIONS).csv(target)

@@ -22,6 +22,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+OPEN_SHEETS = 100
 SHEET_TEXT_SCHEMA = "prefix string, group_name string, cost string, rate string, last_updated string"
 
 
@@ -55,13 +56,19 @@ def write_rate_sheet_csv(sheet: DataFrame, path: str) -> None:
 def write_rate_sheets_by_product(catalogue: DataFrame, path: str) -> None:
     """Overwrite ``path`` with one ``i_product=<id>`` sub-folder per product, in one job.
 
-    Rows are dealt out in ranges of product and prefix, so a task writes the sheets
-    of a few products or a part of a large one, and a sheet has few files.
+    Each task adds a file to the sheets it has rows of, and keeps the files of up to
+    ``OPEN_SHEETS`` products open at a time, so rows are neither shuffled nor sorted
+    by product.  It sorts the rest when it has rows of more.
     """
-    ranged = catalogue.repartitionByRange("i_product", "prefix")
-    sheet_as_text(ranged, extra=("i_product",)).write.mode("overwrite").partitionBy("i_product").options(
-        **CSV_OPTIONS
-    ).csv(path)
+    conf, name = catalogue.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, str(OPEN_SHEETS))
+    try:
+        sheet_as_text(catalogue, extra=("i_product",)).write.mode("overwrite").partitionBy("i_product").options(
+            **CSV_OPTIONS
+        ).csv(path)
+    finally:
+        conf.set(name, before)
 
 
 def read_rate_sheet_csv(spark: SparkSession, path: str) -> DataFrame:

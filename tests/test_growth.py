@@ -50,6 +50,13 @@ def test_deck_lines_are_brought_together_by_prefix_alone(spark):
     assert "hashpartitioning(prefix" in plan and "hashpartitioning(deck_id" not in plan
 
 
+def test_sheets_are_exported_without_a_copy_of_all_sheets(spark):
+    copies = lambda: len(glob.glob(work_root(spark).removeprefix("file:") + "/all-sheets-*"))
+    before = copies()
+    assert sheets.export_rate_sheets(spark, store(spark)).where("rows > 0").count() > 0
+    assert copies() == before
+
+
 def test_lines_are_counted_in_blocks(spark):
     lines = [(1, n, "A" if n % 3 else None, "44" if n % 2 else None, None) for n in [*range(-70, 200), *range(50)]]
     found = deck_lines.line_counts(spark.createDataFrame(lines, "deck_id long, line_no long, action string, prefix string, price string"), "price")
