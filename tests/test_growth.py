@@ -45,6 +45,11 @@ def test_products_multiply_prefixes_after_the_last_shuffle(spark):
     assert "i_group" in last_join and "i_vendor" in last_join
 
 
+def test_changed_rows_are_counted_from_one_history(spark):
+    changed = replay.rate_changes_per_deck(loads.rate_replay(common.load(spark, store(spark))))
+    assert steps(changed, "Union", "Window")[0] == "Window"
+
+
 def test_deck_lines_are_brought_together_by_prefix_alone(spark):
     plan = deck_jobs.unknown_rate_prefixes(spark, store(spark))._jdf.queryExecution().simpleString()
     assert "hashpartitioning(prefix" in plan and "hashpartitioning(deck_id" not in plan
