@@ -50,6 +50,10 @@ def test_changed_rows_are_counted_from_one_history(spark):
     assert steps(changed, "Union", "Window")[0] == "Window"
 
 
+def test_price_history_is_not_joined_to_the_tables_again(spark):
+    assert steps(loads.price_change_history(spark, store(spark)), "Join", "Window")[0] == "Window"
+
+
 def test_deck_lines_are_brought_together_by_prefix_alone(spark):
     plan = deck_jobs.unknown_rate_prefixes(spark, store(spark))._jdf.queryExecution().simpleString()
     assert "hashpartitioning(prefix" in plan and "hashpartitioning(deck_id" not in plan
