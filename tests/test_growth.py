@@ -45,6 +45,10 @@ def test_products_multiply_prefixes_after_the_last_shuffle(spark):
     assert "i_group" in last_join and "i_vendor" in last_join
 
 
+def test_product_rates_are_compared_after_the_last_shuffle(spark):
+    assert steps(sheets.sheet_rate_history(spark, store(spark)), "Exchange", "Join")[0] == "Join"
+
+
 def test_changed_rows_are_counted_from_one_history(spark):
     changed = replay.rate_changes_per_deck(loads.rate_replay(common.load(spark, store(spark))))
     assert steps(changed, "Union", "Window")[0] == "Window"
