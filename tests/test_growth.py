@@ -58,6 +58,11 @@ def test_price_history_is_not_joined_to_the_tables_again(spark):
     assert steps(loads.price_change_history(spark, store(spark)), "Join", "Window")[0] == "Window"
 
 
+def test_what_a_deck_tells_is_not_shuffled_with_each_quote(spark):
+    before_windows = [x for x in steps(loads.price_change_history(spark, store(spark)), "Join", "Exchange", "Window") if x != "Window"]
+    assert before_windows[0] == "Join"
+
+
 def test_deck_lines_are_brought_together_by_prefix_alone(spark):
     plan = deck_jobs.unknown_rate_prefixes(spark, store(spark))._jdf.queryExecution().simpleString()
     assert "hashpartitioning(prefix" in plan and "hashpartitioning(deck_id" not in plan
