@@ -63,6 +63,12 @@ def test_what_a_deck_tells_is_not_shuffled_with_each_quote(spark):
     assert before_windows[0] == "Join"
 
 
+def test_prices_are_converted_before_lines_are_shuffled(spark):
+    plan = common.rate_quotes(common.load(spark, store(spark)))._jdf.queryExecution().simpleString()
+    after, before = plan.split("Exchange", 1)
+    assert "RLIKE" in before and "RLIKE" not in after
+
+
 def test_deck_lines_are_brought_together_by_prefix_alone(spark):
     plan = deck_jobs.unknown_rate_prefixes(spark, store(spark))._jdf.queryExecution().simpleString()
     assert "hashpartitioning(prefix" in plan and "hashpartitioning(deck_id" not in plan
