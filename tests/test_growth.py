@@ -5,7 +5,7 @@ import tempfile
 
 from ratecard.operators import decks as deck_lines
 from ratecard.operators import pricing, rates, replay
-from ratecard.plans import common, loads, sheets
+from ratecard.plans import common, cycle, loads, sheets
 from ratecard.plans import decks as deck_jobs
 from ratecard.session import work_root
 from small_store import random_store, write
@@ -81,6 +81,15 @@ def test_sheets_are_exported_without_a_copy_of_all_sheets(spark):
     assert copies() == before
 
 
+def test_sheets_of_a_cycle_are_written_more_tightly_than_by_default(spark):
+    source = store(spark)
+    target = source.removesuffix("/stored") + "/new"
+    found = cycle.run_tariff_cycle(spark, source, target=target)
+    assert found.count() == sheets.rate_sheets_catalogue(spark, target).count() > 0
+    files = glob.glob(f"{target}/rate_sheets/*.parquet")
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
 def test_lines_are_counted_in_blocks(spark):
     lines = [(1, n, "A" if n % 3 else None, "44" if n % 2 else None, None) for n in [*range(-70, 200), *range(50)]]
     found = deck_lines.line_counts(spark.createDataFrame(lines, "deck_id long, line_no long, action string, prefix string, price string"), "price")
